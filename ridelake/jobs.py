@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.operators import quality as Q
 from ridelake.plans import analyses as A
+from ridelake.plans import audits as AU
+from ridelake.plans import lake_build as LB
 from ridelake.plans import model as M
+from ridelake.sources import lake as L
 from ridelake.sources import raw as R
 
 
@@ -109,3 +113,90 @@ def dim_datetime_extended(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_parse_rejects(spark: SparkSession, root: str) -> DataFrame:
     return M.weather_rejects(R.read_weather(spark, root))
+
+
+# --- lake building ---------------------------------------------------------------
+
+
+def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {
+        "trip": R.read_trips(spark, root),
+        "weather": R.read_weather(spark, root),
+        "location": R.read_zones(spark, root),
+        "hvl": R.read_bases(spark, root),
+    }
+
+
+def _stored_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Build the trip table in a fresh lake folder and return it as stored."""
+    return LB.write_fact(R.read_trips(spark, root), L.fresh_dir(spark, "lake"))
+
+
+def fact_trip(spark: SparkSession, root: str) -> DataFrame:
+    return _stored_fact(spark, root)
+
+
+def build_lake(spark: SparkSession, root: str) -> DataFrame:
+    return LB.build_lake(_sources(spark, root), L.fresh_dir(spark, "lake"))
+
+
+def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return LB.load_releases(R.read_trips(spark, root), L.fresh_dir(spark, "lake"))
+
+
+def lake_month_slice(spark: SparkSession, root: str, from_month: str = "2023-03", to_month: str = "2023-05") -> DataFrame:
+    lake_root = L.fresh_dir(spark, "lake")
+    LB.write_fact(R.read_trips(spark, root), lake_root)
+    return L.read_trip_months(spark, lake_root, from_month, to_month)
+
+
+def trip_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return LB.trip_preview(_stored_fact(spark, root), n)
+
+
+def quarantine_invalid_trips(spark: SparkSession, root: str) -> DataFrame:
+    lake_root = L.fresh_dir(spark, "lake")
+    fact = LB.write_fact(R.read_trips(spark, root), lake_root)
+    return LB.quarantine_invalid_trips(fact, lake_root)
+
+
+# --- audits ------------------------------------------------------------------------
+
+
+def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return Q.enforce(AU.source_quality_report(_sources(spark, root)))
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return AU.null_profile({name: R.read_source(spark, root, name) for name in R.RAW_TABLES})
+
+
+def trip_schema_conformance(spark: SparkSession, root: str) -> DataFrame:
+    return AU.trip_schema_conformance(spark, R.read_trips(spark, root))
+
+
+def unmatched_weather_hours(spark: SparkSession, root: str) -> DataFrame:
+    return AU.unmatched_weather_hours(_trips(spark, root), _weather(spark, root))
+
+
+def unknown_zone_trips(spark: SparkSession, root: str) -> DataFrame:
+    return AU.unknown_zone_trips(_trips(spark, root), R.read_zones(spark, root))
+
+
+def unknown_base_trips(spark: SparkSession, root: str) -> DataFrame:
+    return AU.unknown_base_trips(_trips(spark, root), R.read_bases(spark, root))
+
+
+def release_audit(spark: SparkSession, root: str) -> DataFrame:
+    return AU.release_audit(R.read_trips(spark, root))
+
+
+def key_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    raw = R.read_trips(spark, root)
+    return AU.key_integrity_audit(
+        trip=M.fact_trip_table(raw, validate=False),
+        weather=_weather(spark, root),
+        datetime=M.datetime_table(raw),
+        location=R.read_zones(spark, root),
+        hvl=M.licence_table(R.read_bases(spark, root), validate=False),
+    )
