@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators import quality as Q
 from ridelake.plans import analyses as A
 from ridelake.plans import audits as AU
+from ridelake.plans import insights as I
 from ridelake.plans import lake_build as LB
 from ridelake.plans import model as M
 from ridelake.sources import lake as L
@@ -200,3 +201,118 @@ def key_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
         location=R.read_zones(spark, root),
         hvl=M.licence_table(R.read_bases(spark, root), validate=False),
     )
+
+
+# --- further questions -----------------------------------------------------------
+
+
+def weather_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return I.weather_coverage_gaps(_trips(spark, root), _weather(spark, root))
+
+
+def weather_condition_stats(spark: SparkSession, root: str) -> DataFrame:
+    return I.weather_condition_stats(_weather(spark, root))
+
+
+def trips_by_temperature(spark: SparkSession, root: str) -> DataFrame:
+    return I.trips_by_temperature(_trips(spark, root), _weather(spark, root))
+
+
+def rain_demand_lift(spark: SparkSession, root: str) -> DataFrame:
+    return I.rain_demand_lift(_trips(spark, root), _weather(spark, root))
+
+
+def hourly_demand_weather(spark: SparkSession, root: str) -> DataFrame:
+    return I.hourly_demand_weather(_trips(spark, root), _weather(spark, root))
+
+
+def demand_anomaly_hours(spark: SparkSession, root: str) -> DataFrame:
+    return I.demand_anomaly_hours(_trips(spark, root), _weather(spark, root))
+
+
+def weather_spell_demand(spark: SparkSession, root: str) -> DataFrame:
+    return I.weather_spell_demand(_trips(spark, root), _weather(spark, root))
+
+
+def fare_rainy_vs_sunny(spark: SparkSession, root: str) -> DataFrame:
+    return I.fare_rainy_vs_sunny(_trips(spark, root), _weather(spark, root))
+
+
+def daily_trip_summary(spark: SparkSession, root: str) -> DataFrame:
+    return I.daily_trip_summary(_trips(spark, root), _weather(spark, root))
+
+
+def weekly_affiliation_trend(spark: SparkSession, root: str) -> DataFrame:
+    return I.weekly_affiliation_trend(_trips(spark, root), R.read_bases(spark, root))
+
+
+def operator_market_share(spark: SparkSession, root: str) -> DataFrame:
+    return I.operator_market_share(_trips(spark, root), R.read_bases(spark, root))
+
+
+def monthly_operator_summary(spark: SparkSession, root: str) -> DataFrame:
+    return I.monthly_operator_summary(_trips(spark, root), R.read_bases(spark, root))
+
+
+def shared_match_rate_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
+    return I.shared_match_rate_by_affiliation(_trips(spark, root), R.read_bases(spark, root))
+
+
+def driver_pay_share_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
+    return I.driver_pay_share_by_affiliation(_trips(spark, root), R.read_bases(spark, root))
+
+
+def base_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return I.base_activity_by_month(_trips(spark, root), R.read_bases(spark, root))
+
+
+def congestion_fee_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return I.congestion_fee_by_month(_trips(spark, root))
+
+
+def wait_time_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return I.wait_time_by_condition(_trips(spark, root), _weather(spark, root))
+
+
+def fare_per_mile_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return I.fare_per_mile_by_condition(_trips(spark, root), _weather(spark, root))
+
+
+def tip_rate_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return I.tip_rate_by_condition(_trips(spark, root), _weather(spark, root))
+
+
+def trip_length_histogram_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return I.trip_length_histogram_by_condition(_trips(spark, root), _weather(spark, root))
+
+
+def airport_trips_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return I.airport_trips_by_condition(_trips(spark, root), _weather(spark, root), R.read_zones(spark, root))
+
+
+def service_zone_demand_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return I.service_zone_demand_by_condition(_trips(spark, root), _weather(spark, root), R.read_zones(spark, root))
+
+
+def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return I.borough_flow_matrix(_trips(spark, root), R.read_zones(spark, root))
+
+
+def zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:
+    return I.zone_pair_flows(_trips(spark, root))
+
+
+def trips_rollup_borough_zone(spark: SparkSession, root: str) -> DataFrame:
+    return I.trips_rollup_borough_zone(_trips(spark, root), R.read_zones(spark, root))
+
+
+def zone_rank_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return I.zone_rank_by_hour(_trips(spark, root))
+
+
+def weekday_hour_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return I.weekday_hour_matrix(_trips(spark, root))
+
+
+def trip_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
+    return I.trip_anomaly_report(_trips(spark, root), R.read_zones(spark, root))
