@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import quality as Q
 from ridelake.plans import analyses as A
+from ridelake.plans import approximate as AP
 from ridelake.plans import audits as AU
 from ridelake.plans import insights as I
 from ridelake.plans import lake_build as LB
 from ridelake.plans import model as M
+from ridelake.plans import models as ML
+from ridelake.plans import zone_graph as ZG
 from ridelake.sources import lake as L
 from ridelake.sources import raw as R
 
@@ -316,3 +319,47 @@ def weekday_hour_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
     return I.trip_anomaly_report(_trips(spark, root), R.read_zones(spark, root))
+
+
+# --- approximate statistics, zone graph and models ----------------------------------
+
+
+def approx_trip_time_quantiles_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_trip_time_quantiles_by_condition(_trips(spark, root), _weather(spark, root))
+
+
+def approx_wait_quantiles_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_wait_quantiles_by_zone(_trips(spark, root))
+
+
+def approx_distinct_zones_by_base(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_distinct_zones_by_base(_trips(spark, root))
+
+
+def approx_heavy_zone_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_heavy_zone_pairs(_trips(spark, root))
+
+
+def sampled_revenue_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return AP.sampled_revenue_by_condition(_trips(spark, root), _weather(spark, root))
+
+
+def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    return ZG.zone_flow_rank(_trips(spark, root))
+
+
+def zone_hops_from_hub(spark: SparkSession, root: str, hub: int = 88) -> DataFrame:
+    return ZG.zone_hops_from_hub(_trips(spark, root), hub)
+
+
+def zone_flow_communities(spark: SparkSession, root: str) -> DataFrame:
+    return ZG.zone_flow_communities(_trips(spark, root))
+
+
+def hourly_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    return ML.hourly_demand_model(_trips(spark, root), _weather(spark, root))
+
+
+def fare_estimate_model(spark: SparkSession, root: str) -> DataFrame:
+    fact = M.fact_trip_table(R.read_trips(spark, root), validate=False)
+    return ML.fare_estimate_model(fact, _weather(spark, root))
