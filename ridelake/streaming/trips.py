@@ -7,10 +7,12 @@ and writes to an output folder, so a stopped job restarts where it left off.
 Two kinds of jobs:
 
 * Table feeds (:func:`start_fact_append`, :func:`start_dedup_trips`) use
-  ``foreachBatch``: every micro-batch is de-duplicated, anti-joined with the
-  stored rows of the request months it touches and appended. Replaying a batch
-  after a failure adds nothing twice, because the rows it already wrote are
-  found by the anti-join.
+  ``foreachBatch``. The trip feed drops repeats with the stateful
+  ``dropDuplicates`` on the raw source columns and numbers each batch from an
+  offset recorded before writing, so a replayed batch skips the ids it already
+  wrote. The de-duplicated feed anti-joins every micro-batch with the stored
+  rows of the request months it touches. Either way, replaying a batch after
+  a failure adds nothing twice.
 * Running aggregates (:func:`start_trips_by_condition`,
   :func:`start_hourly_demand`, :func:`start_sliding_zone_demand`) drop repeated
   trips with the stateful ``dropDuplicates`` (exact: repeats anywhere in the
@@ -52,9 +54,9 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(fmt).load(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
@@ -85,28 +87,57 @@ def _not_stored(batch: DataFrame, stored: DataFrame | None, cols: list[str]) ->
 # ---------------------------------------------------------------------------
 
 
-def append_fact_batch(batch: DataFrame, table: str) -> None:
-    """Clean one micro-batch as for the trip fact and append the trips not stored yet.
+def _batch_start(spark: SparkSession, table: str, batch_id: int, stored: DataFrame | None) -> int:
+    """First id offset of a micro-batch, recorded before its rows are written.
 
-    New trips are numbered after the stored maximum id (unique, not
-    necessarily dense across batches) and written into request year/month
-    folders.
+    A replayed batch (after a failure between writing and committing) finds
+    its marker and reuses the same offset, so it numbers its rows exactly as
+    the first attempt did. Markers live in a hidden folder that table readers
+    skip.
+    """
+    marker = f"{table}/_stream_batches/{batch_id}"
+    seen = _read_or_none(spark, marker, fmt="json")
+    if seen is not None:
+        row = seen.first()
+        if row is not None:
+            return int(row["start"])
+    start = 0 if stored is None else int(stored.agg(F.max("trip_id")).first()[0] or 0)
+    spark.createDataFrame([(batch_id, start)], "batch long, start long").write.mode("overwrite").json(marker)
+    return start
+
+
+def append_fact_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Clean one micro-batch of new distinct trips as for the trip fact and append it.
+
+    The batch holds only trips never seen earlier in the stream (see
+    :func:`start_fact_append`). Its trips are numbered after the stored
+    maximum id (unique, not necessarily dense across batches) and written into
+    request year/month folders. If the batch is replayed, ids it already
+    wrote are skipped, so no trip is stored twice.
     """
     spark = batch.sparkSession
-    keyed = M.with_trip_keys(M.distinct_trips(batch), keep_raw_base=True).cache()
+    keyed = M.with_trip_keys(batch, keep_raw_base=True)
     stored = _read_or_none(spark, table)
-    fresh = _not_stored(keyed, stored, S.TRIP_SOURCE_COLUMNS)
-    start = 0 if stored is None else (stored.agg(F.max("trip_id")).first()[0] or 0)
-    numbered = dense_ids(fresh, M.trip_order_columns(), "trip_id").withColumn(
+    start = _batch_start(spark, table, batch_id, stored)
+    numbered = dense_ids(keyed, M.trip_order_columns(), "trip_id").withColumn(
         "trip_id", F.col("trip_id") + F.lit(start)
     )
+    if stored is not None:
+        written = stored.where(F.col("trip_id") > F.lit(start)).select("trip_id")
+        numbered = numbered.join(written, "trip_id", "left_anti")
     numbered.select(*S.FACT_COLUMNS).write.mode("append").partitionBy(*S.TRIP_PARTITION_COLUMNS).parquet(table)
-    keyed.unpersist()
 
 
 def start_fact_append(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Feed the partitioned trip table from the release stream."""
-    writer = stream.writeStream.foreachBatch(lambda df, _id: append_fact_batch(df, table))
+    """Feed the partitioned trip table from the release stream.
+
+    Repeats are dropped on the 20 source columns as delivered (before the base
+    fill), with the de-duplication state kept in the checkpoint, so a trip
+    resent by a later release or replayed after a restart is stored once.
+    """
+    writer = distinct_trip_stream(stream).writeStream.foreachBatch(
+        lambda df, batch_id: append_fact_batch(df, table, batch_id)
+    )
     return _run(writer, checkpoint, available_now)
 
 
