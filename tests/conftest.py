@@ -46,3 +46,10 @@ def duck001(sf001):
     from oracle import duck
 
     return duck(sf001)
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    from oracle import data_root as root
+
+    return root()
