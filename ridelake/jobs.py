@@ -10,6 +10,7 @@ and return the written rows as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.operators import quality as Q
 from ridelake.plans import analyses as A
@@ -33,32 +34,56 @@ def _weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- the nine analyses -------------------------------------------------------
+#
+# Each returns its whole result sorted by its measure, largest first, with the
+# group keys breaking ties. The results are small (one row per condition,
+# hour, weekday or brand), so the final sort is cheap.
+
+
+def _by_measure(df: DataFrame, measure: str, *keys: str) -> DataFrame:
+    return df.orderBy(F.desc_nulls_last(measure), *[F.asc_nulls_first(k) for k in keys])
 
 
 def trips_by_condition(spark: SparkSession, root: str) -> DataFrame:
-    return A.trips_by_condition(_trips(spark, root), _weather(spark, root))
+    return _by_measure(
+        A.trips_by_condition(_trips(spark, root), _weather(spark, root)),
+        "trips", "condition",
+    )
 
 
 def trip_share_by_condition(spark: SparkSession, root: str) -> DataFrame:
-    return A.trip_share_by_condition(_trips(spark, root), _weather(spark, root))
+    return _by_measure(
+        A.trip_share_by_condition(_trips(spark, root), _weather(spark, root)),
+        "trips_count", "condition",
+    )
 
 
 def revenue_by_condition(spark: SparkSession, root: str) -> DataFrame:
-    return A.revenue_by_condition(_trips(spark, root), _weather(spark, root))
+    return _by_measure(
+        A.revenue_by_condition(_trips(spark, root), _weather(spark, root)),
+        "total_revenue", "condition",
+    )
 
 
 def avg_trip_by_condition(spark: SparkSession, root: str) -> DataFrame:
-    return A.avg_trip_by_condition(_trips(spark, root), _weather(spark, root))
+    return _by_measure(
+        A.avg_trip_by_condition(_trips(spark, root), _weather(spark, root)),
+        "avg_time", "condition",
+    )
 
 
 def trips_by_condition_hour(spark: SparkSession, root: str) -> DataFrame:
-    return A.trips_by_condition_hour(_trips(spark, root), _weather(spark, root))
+    return _by_measure(
+        A.trips_by_condition_hour(_trips(spark, root), _weather(spark, root)),
+        "num_trips", "condition", "hour",
+    )
 
 
 def trips_by_condition_hour_as_written(spark: SparkSession, root: str) -> DataFrame:
     raw = R.read_trips(spark, root)
-    return A.trips_by_condition_hour_as_written(
-        M.clean_trips(raw), _weather(spark, root), M.datetime_multiplicity(raw)
+    return _by_measure(
+        A.trips_by_condition_hour_as_written(M.clean_trips(raw), _weather(spark, root), M.datetime_multiplicity(raw)),
+        "num_trips", "condition", "hour",
     )
 
 
@@ -67,21 +92,33 @@ def total_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
-    return A.revenue_by_affiliation(_trips(spark, root), R.read_bases(spark, root))
+    return _by_measure(
+        A.revenue_by_affiliation(_trips(spark, root), R.read_bases(spark, root)),
+        "total_revenue", "affiliation",
+    )
 
 
 def revenue_by_affiliation_as_written(spark: SparkSession, root: str) -> DataFrame:
     licences = M.licence_table(R.read_bases(spark, root), validate=False)
-    return A.revenue_by_affiliation_as_written(_trips(spark, root), licences)
+    return _by_measure(
+        A.revenue_by_affiliation_as_written(_trips(spark, root), licences),
+        "total_revenue", "affiliation",
+    )
 
 
 def trips_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return A.trips_by_weekday(_trips(spark, root))
+    return _by_measure(
+        A.trips_by_weekday(_trips(spark, root)),
+        "total_trips", "dow",
+    )
 
 
 def trips_by_weekday_as_written(spark: SparkSession, root: str) -> DataFrame:
     raw = R.read_trips(spark, root)
-    return A.trips_by_weekday_as_written(M.clean_trips(raw), M.datetime_multiplicity(raw))
+    return _by_measure(
+        A.trips_by_weekday_as_written(M.clean_trips(raw), M.datetime_multiplicity(raw)),
+        "total_trips", "dow",
+    )
 
 
 def top_pickup_zones(spark: SparkSession, root: str) -> DataFrame:

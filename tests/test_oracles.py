@@ -64,3 +64,16 @@ def test_job_matches_sql(spark, data_root, ducks, name, folder):
                                   "revenue_by_affiliation", "trips_by_weekday", "top_pickup_zones"])
 def test_nine_analyses_at_sf001(spark, sf001, duck001, name):
     assert_same(getattr(J, name)(spark, sf001), duck001, _sql(name))
+
+
+SORTED = {
+    "trips_by_condition": "trips", "trip_share_by_condition": "trips_count", "revenue_by_condition": "total_revenue",
+    "avg_trip_by_condition": "avg_time", "trips_by_condition_hour": "num_trips", "revenue_by_affiliation": "total_revenue",
+    "trips_by_weekday": "total_trips", "top_pickup_zones": "total_trips",
+}
+
+
+@pytest.mark.parametrize("name", sorted(SORTED))
+def test_analyses_come_sorted_by_their_measure(spark, sf001, name):
+    values = [r[SORTED[name]] for r in getattr(J, name)(spark, sf001).collect()]
+    assert values == sorted(values, key=lambda v: (v is None, -(v or 0)))
