@@ -18,6 +18,7 @@ from ridelake.plans import approximate as AP
 from ridelake.plans import audits as AU
 from ridelake.plans import insights as I
 from ridelake.plans import lake_build as LB
+from ridelake.plans import lake_sql as LS
 from ridelake.plans import model as M
 from ridelake.plans import models as ML
 from ridelake.plans import zone_graph as ZG
@@ -181,6 +182,13 @@ def build_lake(spark: SparkSession, root: str) -> DataFrame:
     return LB.build_lake(_sources(spark, root), L.fresh_dir(spark, "lake"))
 
 
+def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lake in a fresh folder and answer the share-per-condition question in SQL over its views."""
+    lake_root = L.fresh_dir(spark, "lake")
+    LB.build_lake(_sources(spark, root), lake_root).collect()
+    return LS.sql_over_lake(spark, lake_root, LS.SHARE_BY_CONDITION_OVER_VIEWS)
+
+
 def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
     return LB.load_releases(R.read_trips(spark, root), L.fresh_dir(spark, "lake"))
 

@@ -180,6 +180,9 @@ SELECT condition, n AS trips_count,
        CAST((n * 20000 + sum(n) OVER ()) // (2 * sum(n) OVER ()) AS DOUBLE) / 100 AS trips_percentage
 FROM c"""
 
+# SQL over the lake views gives the same answer as the share per condition.
+SQL_OVER_VIEWS_SQL = TRIP_SHARE_BY_CONDITION_SQL
+
 REVENUE_BY_CONDITION_SQL = f"""{_WITH}
 SELECT w.condition, CAST(sum({_money_sql(S.REVENUE_TERMS)}) AS DOUBLE) AS total_revenue
 FROM {_MATCHED} GROUP BY w.condition"""

@@ -35,7 +35,7 @@ WITH_SQL = [n for n in JOBS if _sql(n)]
 
 # Jobs that check the trip source before writing and so must fail on NULL licences.
 VALIDATING = {"build_lake", "fact_trip", "lake_month_slice", "monthly_refresh",
-              "quarantine_invalid_trips", "source_quality_report", "trip_preview"}
+              "quarantine_invalid_trips", "source_quality_report", "trip_preview", "sql_over_views"}
 
 
 def test_most_jobs_have_reference_sql():
