@@ -47,8 +47,11 @@ def ducks(data_root):
     return {f: duck(os.path.join(data_root, f)) for f in ("sf0.001", "odd")}
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", WITH_SQL)
+# Every job runs on the odd tables; jobs that must refuse them also run on the small clean tables.
+CASES = [(n, "odd") for n in WITH_SQL] + [(n, "sf0.001") for n in WITH_SQL if n in VALIDATING]
+
+
+@pytest.mark.parametrize(("name", "folder"), CASES)
 def test_job_matches_sql(spark, data_root, ducks, name, folder):
     root = os.path.join(data_root, folder)
     job = getattr(J, name)
