@@ -38,7 +38,7 @@ VALIDATING = {"build_lake", "fact_trip", "lake_month_slice", "monthly_refresh",
               "quarantine_invalid_trips", "source_quality_report", "trip_preview", "sql_over_views"}
 
 
-def test_most_jobs_have_reference_sql():
+def test_most_jobs_have_a_duckdb_statement():
     assert len(WITH_SQL) >= 55, sorted(set(JOBS) - set(WITH_SQL))
 
 
