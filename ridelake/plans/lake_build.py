@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridelake import schemas as S
 from ridelake.operators import quality as Q
-from ridelake.operators.relational import dense_ids
+from ridelake.operators.relational import dense_ids, reliable_checkpoint
 from ridelake.plans import audits as AU
 from ridelake.plans import model as M
 from ridelake.sources import lake as L
@@ -91,6 +91,10 @@ def monthly_refresh(raw: DataFrame, release: str, root: str) -> DataFrame:
     are staged in a fresh folder first (a table cannot be overwritten while it
     is being read), then swapped in with dynamic partition overwrite. Loading
     the same release again adds nothing. Returns rows per (year, month).
+
+    The release is de-duplicated and compared with the stored months once; the
+    resulting new rows are checkpointed in the shared checkpoint folder, so
+    numbering and staging read them instead of repeating that shuffle.
     """
     spark = raw.sparkSession
     batch = raw.where(F.col("release_month") == F.lit(release))
@@ -99,8 +103,14 @@ def monthly_refresh(raw: DataFrame, release: str, root: str) -> DataFrame:
     value_cols = S.TRIP_SOURCE_COLUMNS + ["weather"]
     stored = _stored_or_empty(spark, root)
     if stored is not None:
-        # Months the release touches: a bounded list (one entry per calendar month).
-        months = [(r.year, r.month) for r in keyed.select("year", "month").distinct().collect()]
+        # Request months of the release, read off one column of its raw rows:
+        # a bounded list (one entry per calendar month) that prunes the stored folders.
+        months = [
+            (r.y, r.m)
+            for r in batch.select(F.year("request_datetime").alias("y"), F.month("request_datetime").alias("m"))
+            .distinct()
+            .collect()
+        ]
         touched = stored.where(
             reduce(
                 lambda a, b: a | b,
@@ -115,23 +125,23 @@ def monthly_refresh(raw: DataFrame, release: str, root: str) -> DataFrame:
         touched = None
         fresh = keyed
         start = 0
+    fresh = reliable_checkpoint(fresh)
+    if fresh.isEmpty():
+        return month_counts(spark, root)
     numbered = dense_ids(fresh, M.trip_order_columns(), "trip_id").withColumn(
         "trip_id", F.col("trip_id") + F.lit(start)
     ).select(*S.FACT_COLUMNS)
-    numbered = numbered.cache()
-    gained = numbered.select("year", "month").distinct()
-    if numbered.limit(1).count() > 0:
-        if touched is None:
-            L.write_table(numbered, root, "trip")
-        else:
-            keep = touched.join(gained, ["year", "month"], "left_semi").select(*S.FACT_COLUMNS)
-            staging = L.fresh_dir(spark, "refresh-staging")
-            keep.unionByName(numbered).write.mode("overwrite").partitionBy(*S.TRIP_PARTITION_COLUMNS).parquet(staging)
-            staged = spark.read.parquet(staging)
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                *S.TRIP_PARTITION_COLUMNS
-            ).parquet(L.table_dir(root, "trip"))
-    numbered.unpersist()
+    if touched is None:
+        L.write_table(numbered, root, "trip")
+    else:
+        gained = fresh.select("year", "month").distinct()
+        keep = touched.join(gained, ["year", "month"], "left_semi").select(*S.FACT_COLUMNS)
+        staging = L.fresh_dir(spark, "refresh-staging")
+        keep.unionByName(numbered).write.mode("overwrite").partitionBy(*S.TRIP_PARTITION_COLUMNS).parquet(staging)
+        staged = spark.read.parquet(staging)
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *S.TRIP_PARTITION_COLUMNS
+        ).parquet(L.table_dir(root, "trip"))
     return month_counts(spark, root)
 
 
