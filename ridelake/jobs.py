@@ -346,6 +346,10 @@ def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     return I.borough_flow_matrix(_trips(spark, root), R.read_zones(spark, root))
 
 
+def trip_speed_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return I.trip_speed_by_hour(_trips(spark, root), R.read_zones(spark, root))
+
+
 def zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:
     return I.zone_pair_flows(_trips(spark, root))
 

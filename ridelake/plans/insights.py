@@ -494,6 +494,31 @@ def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return joined.groupBy("pickup_borough", "dropoff_borough").agg(_sum_long("n", "trips"))
 
 
+def trip_speed_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean travel speed per request hour of day and pickup borough, a congestion indicator.
+
+    Only trips with positive distance and duration count. avg_mph is total
+    miles over total driving hours, so long trips weigh by their length.
+    Trips are summed per (hour, pickup zone) before the borough lookup is
+    joined, and unlisted zones form a NULL borough.
+    """
+    moving = trips.where((F.col("trip_time") > 0) & (F.col("trip_miles") > 0))
+    per_zone = moving.groupBy(F.hour("request_datetime").alias("hour"), "PULocationID").agg(
+        F.count(_one()).alias("n"),
+        F.sum(X.money(F.col("trip_miles"))).alias("miles"),
+        F.sum("trip_time").alias("secs"),
+    )
+    b = zone_attribute(zones, "borough")
+    joined = per_zone.join(b, per_zone["PULocationID"] == b["_id"], "left")
+    out = joined.groupBy("hour", F.col("borough").alias("pickup_borough")).agg(
+        _sum_long("n", "trips"), F.sum("miles").alias("_miles"), F.sum("secs").alias("_secs")
+    )
+    return out.select(
+        F.col("hour").cast("int"), "pickup_borough", "trips",
+        (F.col("_miles").cast("double") / (F.col("_secs").cast("double") / F.lit(3600.0))).alias("avg_mph"),
+    )
+
+
 def zone_pair_flows(trips: DataFrame) -> DataFrame:
     """Origin-destination matrix with mean distance and fare per pair."""
     return trips.groupBy("PULocationID", "DOLocationID").agg(
@@ -759,6 +784,12 @@ BOROUGH_FLOW_MATRIX_SQL = f"""WITH {FACT_CTE_SQL}, {_ZATTR}
 SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, count(*) AS trips
 FROM fact f LEFT JOIN za p ON f.PULocationID = p.id LEFT JOIN za d ON f.DOLocationID = d.id GROUP BY ALL"""
 
+TRIP_SPEED_BY_HOUR_SQL = f"""WITH {FACT_CTE_SQL}, {_ZATTR}
+SELECT CAST(hour(f.request_datetime) AS INTEGER) AS hour, z.borough AS pickup_borough, count(*) AS trips,
+       CAST(sum({_dec('f.trip_miles')}) AS DOUBLE) / (CAST(sum(f.trip_time) AS DOUBLE) / 3600.0) AS avg_mph
+FROM fact f LEFT JOIN za z ON f.PULocationID = z.id
+WHERE f.trip_time > 0 AND f.trip_miles > 0 GROUP BY ALL"""
+
 ZONE_PAIR_FLOWS_SQL = f"""WITH {FACT_CTE_SQL}
 SELECT PULocationID, DOLocationID, count(*) AS trips,
        CAST(sum({_dec('trip_miles')}) AS DOUBLE) / count(trip_miles) AS avg_miles,
