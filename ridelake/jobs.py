@@ -322,6 +322,10 @@ def wait_time_by_condition(spark: SparkSession, root: str) -> DataFrame:
     return I.wait_time_by_condition(_trips(spark, root), _weather(spark, root))
 
 
+def zone_wait_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    return I.zone_wait_by_condition(_trips(spark, root), _weather(spark, root))
+
+
 def fare_per_mile_by_condition(spark: SparkSession, root: str) -> DataFrame:
     return I.fare_per_mile_by_condition(_trips(spark, root), _weather(spark, root))
 

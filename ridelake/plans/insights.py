@@ -384,6 +384,23 @@ def wait_time_by_condition(trips: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def zone_wait_by_condition(trips: DataFrame, weather: DataFrame) -> DataFrame:
+    """Mean rider wait per pickup zone under each weather condition of the request hour.
+
+    Waits are pickup minus request (fractions kept); negative waits are clock
+    errors and left out. Trips are summed per (weather hour, zone) before the
+    weather join, so the join sees one row per hour and zone.
+    """
+    wait_us = F.timestamp_diff("MICROSECOND", F.col("request_datetime"), F.col("pickup_datetime"))
+    ok = trips.select("weather", "PULocationID", wait_us.alias("_us")).where(F.col("_us") >= 0)
+    hourly = ok.groupBy("weather", "PULocationID").agg(F.count(_one()).alias("n"), F.sum("_us").alias("s"))
+    joined = hourly.join(weather, hourly["weather"] == weather["weather_id"])
+    out = joined.groupBy("PULocationID", "condition").agg(_sum_long("n", "trips"), F.sum("s").alias("_s"))
+    return out.select(
+        "PULocationID", "condition", "trips", _ratio(F.col("_s"), F.col("trips") * 1_000_000).alias("avg_wait_s")
+    )
+
+
 def fare_per_mile_by_condition(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Ratio of summed base fare to summed miles per condition (trips with positive miles)."""
     used = trips.where((F.col("trip_miles") > 0) & F.col("base_passenger_fare").isNotNull())
@@ -748,6 +765,11 @@ SELECT condition, count(*) FILTER (WHERE us >= 0) AS trips_used,
        count(*) FILTER (WHERE us < 0) AS bad_clock
 FROM x GROUP BY 1"""
 
+ZONE_WAIT_BY_CONDITION_SQL = f"""{_W},
+x AS (SELECT f.PULocationID, w.condition, epoch_us(f.pickup_datetime) - epoch_us(f.request_datetime) AS us FROM {_M})
+SELECT PULocationID, condition, count(*) AS trips, CAST(sum(us) AS DOUBLE) / (count(*) * 1000000) AS avg_wait_s
+FROM x WHERE us >= 0 GROUP BY ALL"""
+
 FARE_PER_MILE_BY_CONDITION_SQL = f"""{_W}
 SELECT w.condition, count(*) AS trips_used,
        CAST(sum({_dec('base_passenger_fare')}) AS DOUBLE) / CAST(sum({_dec('trip_miles')}) AS DOUBLE) AS fare_per_mile
