@@ -152,9 +152,12 @@ def key_integrity_audit(
 ) -> DataFrame:
     """Violations of the lake's declared primary and foreign keys (14 rows).
 
-    Foreign-key values of the trip table are exploded into (key, text value)
-    pairs in one scan, counted per distinct value, and anti-joined with the
-    referenced keys in the same text form.
+    Foreign-key values of the trip table are exploded into (key, value) pairs
+    in one scan and counted per distinct value with map-side partial
+    aggregation, then anti-joined with the referenced values. Each value keeps
+    its own type in one of three fields (text, zone id, timestamp; the other
+    two NULL), so nothing is formatted as text and timestamps shuffle as
+    eight-byte values.
     """
     pk = [
         _pk_violations(location, "location", "location_id", ["location_id"]),
@@ -163,34 +166,38 @@ def key_integrity_audit(
         _pk_violations(datetime, "datetime", "datetime_id", ["datetime_id"]),
         _pk_violations(trip, "trip", "trip_id", ["trip_id"]),
     ]
-
-    def txt(c):
-        return F.col(c).cast("string")
+    fields = ("s", "z", "t")
+    kinds = {"hvfhs_license_num": "s", "dispatching_base_num": "s", "originating_base_num": "s", "weather": "s",
+             "PULocationID": "z", "DOLocationID": "z",
+             "request_datetime": "t", "pickup_datetime": "t", "dropoff_datetime": "t"}
+    types = {"s": "string", "z": "bigint", "t": "timestamp_ntz"}
+
+    def typed(key: str, value) -> list:
+        kind = kinds[key]
+        return [F.lit(key).alias("k")] + [
+            (value if f == kind else F.lit(None)).cast(types[f]).alias(f) for f in fields
+        ]
 
     pairs = trip.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("k"), txt(c).alias("v")) for c, _ in TRIP_FOREIGN_KEYS])).alias("p")
-    ).select("p.k", "p.v")
-    counts = pairs.where(F.col("v").isNotNull()).groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+        F.explode(F.array(*[F.struct(*typed(c, F.col(c))) for c, _ in TRIP_FOREIGN_KEYS])).alias("p")
+    ).select("p.*")
+    present = F.coalesce(F.col("s").isNotNull(), F.lit(False)) | F.col("z").isNotNull() | F.col("t").isNotNull()
+    counts = pairs.where(present).groupBy("k", *fields).agg(F.count(F.lit(1)).alias("n"))
 
     def ref(values: DataFrame, keys: list[str]) -> DataFrame:
-        return _union([values.select(F.lit(k).alias("k"), F.col("v")) for k in keys])
+        return _union([values.select(*typed(k, F.col("v"))) for k in keys])
 
     refs = _union(
         [
-            ref(hvl.select(txt("hv_license_number").alias("v")), ["hvfhs_license_num"]),
-            ref(hvl.select(txt("base_num").alias("v")), ["dispatching_base_num", "originating_base_num"]),
-            ref(
-                location.select(X.location_int(F.col("location_id")).cast("string").alias("v")),
-                ["PULocationID", "DOLocationID"],
-            ),
-            ref(weather.select(txt("weather_id").alias("v")), ["weather"]),
-            ref(
-                datetime.select(txt("datetime_id").alias("v")),
-                ["request_datetime", "pickup_datetime", "dropoff_datetime"],
-            ),
+            ref(hvl.select(F.col("hv_license_number").alias("v")), ["hvfhs_license_num"]),
+            ref(hvl.select(F.col("base_num").alias("v")), ["dispatching_base_num", "originating_base_num"]),
+            ref(location.select(X.location_int(F.col("location_id")).alias("v")), ["PULocationID", "DOLocationID"]),
+            ref(weather.select(F.col("weather_id").alias("v")), ["weather"]),
+            ref(datetime.select(F.col("datetime_id").alias("v")), ["request_datetime", "pickup_datetime", "dropoff_datetime"]),
         ]
-    ).where(F.col("v").isNotNull()).distinct()
-    missing = counts.join(refs, ["k", "v"], "left_anti").groupBy("k").agg(F.sum("n").alias("n"))
+    ).where(present).distinct()
+    cond = (counts["k"] == refs["k"]) & reduce(lambda a, b: a & b, [counts[f].eqNullSafe(refs[f]) for f in fields])
+    missing = counts.join(refs, cond, "left_anti").groupBy("k").agg(F.sum("n").alias("n"))
     names = trip.sparkSession.createDataFrame([(c,) for c, _ in TRIP_FOREIGN_KEYS], "k string")
     fk = names.join(missing, "k", "left").select(
         F.lit("trip").alias("table_name"),
