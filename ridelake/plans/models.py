@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.relational import checked_broadcast
 from ridelake.plans.insights import is_wet, weather_with_trips
 
 CUTOFF = "2023-11-01"
@@ -59,8 +60,12 @@ def hourly_demand_model(trips: DataFrame, weather: DataFrame, cutoff: str = CUTO
 
 
 def fare_features(fact: DataFrame, weather: DataFrame) -> DataFrame:
-    """Trips with a positive base fare and their numeric features."""
-    w = weather.select("weather_id", "condition")
+    """Trips with a positive base fare and their numeric features.
+
+    The hourly weather table is broadcast after a size check, so trip rows are
+    not shuffled by hour (a busy hour cannot gather in one task).
+    """
+    w = checked_broadcast(weather.select("weather_id", "condition"))
     rows = fact.where(F.col("base_passenger_fare") > 0).join(w, fact["weather"] == w["weather_id"], "left")
     return rows.select(
         "trip_id",

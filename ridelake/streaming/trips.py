@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake import schemas as S
 from ridelake.functions import expressions as X
-from ridelake.operators.relational import dense_ids
+from ridelake.operators.relational import checked_broadcast, dense_ids
 from ridelake.plans import model as M
 
 
@@ -180,7 +180,7 @@ def start_trips_by_condition(
 ) -> StreamingQuery:
     """Running trips per weather condition of the request hour (stream-static join to the weather table)."""
     trips = distinct_trip_stream(stream).select(X.hour_key(F.col("request_datetime")).alias("weather"))
-    w = weather.select("weather_id", "condition")
+    w = checked_broadcast(weather.select("weather_id", "condition"))
     counts = trips.join(w, trips["weather"] == w["weather_id"], "inner").groupBy("condition").agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -213,7 +213,7 @@ def start_weather_enriched_trips(
 ) -> StreamingQuery:
     """Append each distinct trip with its request hour's condition and temperature (NULL when none)."""
     trips = distinct_trip_stream(stream).withColumn("weather", X.hour_key(F.col("request_datetime")))
-    w = weather.select("weather_id", "condition", "temperature")
+    w = checked_broadcast(weather.select("weather_id", "condition", "temperature"))
     enriched = trips.join(w, trips["weather"] == w["weather_id"], "left").drop("weather_id")
     writer = enriched.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _run(writer, checkpoint, available_now)
