@@ -12,8 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension is broadcast to every task.
+# Bounds under which a dimension is broadcast to every task: rows, and estimated bytes.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
+
+# Estimated bytes per value of each column type (strings and others: an average width).
+_TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "int": 4, "date": 4, "float": 4,
+               "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8}
+_OTHER_BYTES = 32
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -44,15 +50,24 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row of a DataFrame, from its column types."""
+    return sum(_TYPE_BYTES.get(f.dataType.simpleString(), _OTHER_BYTES) for f in df.schema.fields) + 8
+
+
+def checked_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
     """Hint a broadcast only when the side is proven small.
 
-    Counts the side (a cheap job over a dimension) and returns it with a
-    broadcast hint when it has at most ``max_rows`` rows; otherwise returns it
+    Counts the side (a cheap job over a dimension, stopped after the bound)
+    and returns it with a broadcast hint when it has at most ``max_rows`` rows
+    and their estimated size is at most ``max_bytes``; otherwise returns it
     unchanged so that the planner picks a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    bound = min(max_rows, max_bytes // row_width(df))
+    n = df.limit(bound + 1).count()
+    return F.broadcast(df) if n <= bound else df
 
 
 def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:

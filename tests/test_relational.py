@@ -52,3 +52,12 @@ def test_checked_broadcast_only_under_the_bound(spark):
     assert "broadcast" in R.checked_broadcast(small, max_rows=50)._jdf.queryExecution().analyzed().toString().lower()
     plan = R.checked_broadcast(big, max_rows=50)._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plan
+
+
+def test_checked_broadcast_bounds_estimated_bytes(spark):
+    df = spark.range(100).selectExpr("id", "cast(id as string) AS s")
+    assert R.row_width(df) == 8 + 32 + 8
+    plan = R.checked_broadcast(df, max_bytes=10 * R.row_width(df))._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in plan
+    plan = R.checked_broadcast(df, max_bytes=200 * R.row_width(df))._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" in plan
