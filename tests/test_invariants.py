@@ -34,3 +34,11 @@ def test_weather_join_loses_exactly_the_unmatched_hours(spark, odd):
 def test_shares_sum_to_a_hundred(spark, odd):
     shares = [r.trips_percentage for r in J.trip_share_by_condition(spark, odd).collect()]
     assert abs(sum(shares) - 100.0) <= 0.01 * len(shares)
+
+
+def test_hourly_series_lists_every_weather_hour(spark, odd):
+    series = J.hourly_demand_weather(spark, odd).collect()
+    hours = J.dim_weather(spark, odd).count()
+    assert len(series) == hours == len({r.weather_id for r in series})
+    assert sum(r.trips for r in series) == _total(J.trips_by_condition(spark, odd), "trips")
+    assert all((r.avg_miles is None) == (r.trips == 0) for r in series)
