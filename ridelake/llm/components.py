@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +70,27 @@ def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(list(parent), kind), pa.array([root(x) for x in list(parent)], kind)], names=["id", "component"])
 
 
+def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by bucket and id, keep the buckets with two ids or more, each id once.
+
+    Holds back one row between batches, whatever the size of a bucket.
+    """
+    held, sent = None, True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        bucket, ids = (table.column(c).to_numpy() for c in ("bucket", "id"))
+        new = np.r_[True, (bucket[1:] != bucket[:-1]) | (ids[1:] != ids[:-1])]
+        table, bucket = table.filter(pa.array(new)), bucket[new]
+        same = bucket[1:] == bucket[:-1]
+        keep = np.r_[False, same] | np.r_[same, False]
+        last = bool(keep[-1]) or (len(keep) == 1 and sent and held is not None)
+        keep[0] &= held is None or not sent
+        yield table.filter(pa.array(keep))
+        held, sent = table.slice(table.num_rows - 1), last
+
+
 def link_buckets(
     buckets: DataFrame, may_link: Callable[[str, str], F.Column], verify: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

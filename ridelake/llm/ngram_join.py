@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm import cell_counts
 from ridelake.llm import hashed_text as H
-from ridelake.llm.components import link_buckets
+from ridelake.llm.components import link_buckets, shared_only
 from ridelake.operators.relational import reliable_checkpoint
 
 # Counters for n-gram frequencies. More of them tell rare n-grams apart better; the result stays the same.
@@ -46,7 +46,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     prefixes = docs.select("text").mapInArrow(_prefixer(n, percent, levels), "bucket long, id long, size int, place int")
     shared = prefixes.repartition("bucket").sortWithinPartitions("bucket", "size", "id")
-    shared = reliable_checkpoint(shared.mapInArrow(_shared_only, prefixes.schema))
+    shared = reliable_checkpoint(shared.mapInArrow(shared_only, prefixes.schema))
 
     first = sets.where("size > 0").groupBy("key").agg(F.min("id").alias("id"))
     needed = first.join(shared.select(F.col("id").alias("key")).distinct(), "key").select("id").distinct()
@@ -137,27 +137,6 @@ def _prefixer(n: int, percent: int, levels):
     return run
 
 
-def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by bucket and id, keep the buckets with two ids or more, each id once.
-
-    Holds back one row between batches, whatever the size of a bucket.
-    """
-    held, sent = None, True
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-        bucket, ids = (table.column(c).to_numpy() for c in ("bucket", "id"))
-        new = np.r_[True, (bucket[1:] != bucket[:-1]) | (ids[1:] != ids[:-1])]
-        table, bucket = table.filter(pa.array(new)), bucket[new]
-        same = bucket[1:] == bucket[:-1]
-        keep = np.r_[False, same] | np.r_[same, False]
-        last = bool(keep[-1]) or (len(keep) == 1 and sent and held is not None)
-        keep[0] &= held is None or not sent
-        yield table.filter(pa.array(keep))
-        held, sent = table.slice(table.num_rows - 1), last
-
-
 def _set_reader(n: int):
     """Emit each text's whole set, and how many of its n-grams fall into each of a few value ranges."""
 
