@@ -101,8 +101,8 @@ def link_buckets(
     ``may_link(one, other)`` holds, a cheap test on the rows' aliases.
     ``verify`` takes distinct pairs ``a < b`` and returns those truly linked.
 
-    A first pass tests each id only against its neighbour and the first id of
-    its bucket, which joins most members of large groups of copies. After that,
+    A first pass tests each id only against one that stands before it or first in
+    most of its buckets, which joins most members of large groups of copies. After that,
     only pairs whose ends are still in different groups can change the result;
     a second pass tests every one of them. No link that would join two groups is lost.
     Returns ``id`` and ``component`` for all ids that are linked.
@@ -110,8 +110,11 @@ def link_buckets(
     order = Window.partitionBy("bucket").orderBy("size", "id")
     row = F.struct(*buckets.columns)
     near = buckets.select(row.alias("y"), F.lag(row).over(order).alias("before"), F.first(row).over(order).alias("hub"))
-    near = near.select("y", F.explode(F.array("before", "hub")).alias("x")).where("x.id <> y.id")
-    first = reliable_checkpoint(verify(_pairs(near.where(may_link("x", "y")))))
+    near = near.select("y", F.explode(F.array("before", "hub")).alias("x")).where("x.id <> y.id").where(may_link("x", "y"))
+    # One partner for each id is enough here: the one met in most buckets.
+    near = near.groupBy(F.col("y.id").alias("y"), F.col("x.id").alias("x")).agg(F.count(F.lit(1)).alias("n"))
+    near = near.groupBy("y").agg(F.max(F.struct("n", "x")).alias("best")).select(F.least("y", "best.x").alias("a"), F.greatest("y", "best.x").alias("b"))
+    first = reliable_checkpoint(verify(near.distinct()))
     groups = connected_components(first)
 
     known = reliable_checkpoint(buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
@@ -123,9 +126,5 @@ def link_buckets(
     x = open_rows.select("bucket", "component", F.struct(*buckets.columns).alias("x"))
     y = open_rows.select("bucket", F.col("component").alias("other"), F.struct(*buckets.columns).alias("y"))
     rest = across.join(x, ["bucket", "component"]).join(y, ["bucket", "other"])
-    more = verify(_pairs(rest.where(may_link("x", "y"))))
-    return connected_components(first.union(more))
-
-
-def _pairs(rows: DataFrame) -> DataFrame:
-    return rows.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    rest = rest.where(may_link("x", "y")).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    return connected_components(first.union(verify(rest.distinct())))

@@ -26,13 +26,13 @@ _BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
 _SMALL_BUCKET = 32
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 3, percent: int = 90) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 3, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: id, ``text`` without repeated lines, ``n_lines`` and ``n_removed``.
 
     A line is normalised to its words in lower case (ASCII white space and case).
     Lines of fewer than ``least_words`` words always stay. Two lines link when
-    their SimHashes differ in at most three bits and at most ``100 - percent``
-    percent of the longer one has to be edited. Of each connected group the
+    their SimHashes differ in at most three bits and an edit of at most
+    ``100 - percent`` percent of the longer one's words makes them equal. Of each connected group the
     occurrence with the smallest id, then place, stays, NULL ids last; the
     others go. NULL texts stay NULL with no lines. Repeated rows (same id and
     text) count as one and get the same result.
@@ -59,7 +59,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a").join(
             texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b")
         edits = f"cast(floor(greatest(length(x), length(y)) * {100 - percent} / 100) as int)"
-        return both.where(F.expr(f"abs(length(x) - length(y)) <= {edits} and levenshtein(x, y, {edits}) >= 0")).select("a", "b")
+        return both.where(F.expr(f"levenshtein(x, y, {edits}) >= 0")).select("a", "b")
 
     groups = link_buckets(close, may_link, verify).withColumnRenamed("id", "key")
     # Only lines that occur again or belong to a group can go.
@@ -94,11 +94,11 @@ def _lines(text: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
     powers = np.multiply.accumulate(np.full(int(sizes.max(initial=0)) + 1, np.uint64(0x9E3779B97F4A7C15)))
     sums = np.r_[np.uint64(0), np.cumsum(hashes * powers[at], dtype=np.uint64)]
     keys = H.mix(sums[begins[use] + sizes[use]] - sums[begins[use]] + sizes[use].astype(np.uint64)).view(np.int64)
-    return hashes, owner[use], place[use], begins[use], sizes[use], keys, starts[use]
+    return hashes, owner[use], place[use], begins[use], sizes[use], keys
 
 
 def simhashes(hashes: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each run of word hashes, the bits that most of its words have."""
+    """For each run of hashes, the bits that most of them have."""
     out = np.zeros(len(begins), np.uint64)
     for a in range(0, len(begins), 256):
         first, stop = begins[a], begins[min(a + 256, len(begins)) - 1] + sizes[min(a + 256, len(begins)) - 1]
@@ -112,24 +112,28 @@ def simhashes(hashes: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.n
 def _line_hashes(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in H.all_chunks(batches, "text"):
-            hashes, owner, place, begins, sizes, keys, _ = _lines(chunk.column("text"), least_words)
+            hashes, owner, place, begins, sizes, keys = _lines(chunk.column("text"), least_words)
             take = pa.array(owner)
+            # Word pairs tell lines apart that share only their most common words.
+            last = np.zeros(hashes.size, bool)
+            last[begins + sizes - 1] = True
+            pairs = H.mix(hashes * np.uint64(3) + np.where(last, np.uint64(0), np.roll(hashes, -1)))
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("id").take(take), chunk.column("row").take(take), pa.array(place, pa.int32()), pa.array(keys),
-                 pa.array(simhashes(hashes, begins, sizes).view(np.int64)), pa.array(sizes, pa.int32())],
+                 pa.array(simhashes(pairs, begins, sizes).view(np.int64)), pa.array(sizes, pa.int32())],
                 names=["id", "row", "place", "key", "simhash", "size"])
 
     return run
 
 
 def _line_texts(least_words: int):
+    """Emit each line with a single character for each word, so that editing characters means editing words."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in H.all_chunks(batches, "text"):
-            keys, starts = _lines(chunk.column("text"), least_words)[5:]
-            data, offsets = H.flat(chunk.column("text"))
-            raw, ends = data.tobytes(), np.sort(np.r_[np.flatnonzero(data == 10), offsets[1:]])
-            stops = ends[np.searchsorted(ends, starts, side="right")]
-            texts = [" ".join(raw[a:b].decode().lower().split()) for a, b in zip(starts.tolist(), stops.tolist())]
+            hashes, _, _, begins, sizes, keys = _lines(chunk.column("text"), least_words)
+            letters = (hashes % np.uint64(1 << 20)).astype("<u4") + np.uint32(0x10000)
+            texts = [letters[a : a + n].tobytes().decode("utf-32-le") for a, n in zip(begins.tolist(), sizes.tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(texts, pa.string())], names=["key", "line"])
 
     return run

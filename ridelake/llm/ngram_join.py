@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from ridelake.llm import cell_counts
 from ridelake.llm import hashed_text as H
 from ridelake.llm.components import link_buckets, shared_only
-from ridelake.operators.relational import reliable_checkpoint
+from ridelake.operators.relational import checked_broadcast, reliable_checkpoint
 
 # Counters for n-gram frequencies. More of them tell rare n-grams apart better; the result stays the same.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 _SUFFIX_RANGES = 16
 
 
@@ -40,19 +40,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     spark = docs.sparkSession
 
-    profile = reliable_checkpoint(docs.mapInArrow(_profiler(n), f"id {dict(docs.dtypes)['id']}, size int, key long, part int, counts binary"))
-    sets = profile.where("part is null").select("id", "size", "key")
+    profile = reliable_checkpoint(docs.mapInArrow(_profiler(n), f"id {dict(docs.dtypes)['id']}, size int, key long, ranges array<int>, part int, counts binary"))
+    sets = profile.where("part is null").select("id", "size", "key", "ranges")
     levels = spark.sparkContext.broadcast(_levels(profile.where("part is not null").select("part", "counts")))
 
     prefixes = docs.select("text").mapInArrow(_prefixer(n, percent, levels), "bucket long, id long, size int, place int")
     shared = prefixes.repartition("bucket").sortWithinPartitions("bucket", "size", "id")
     shared = reliable_checkpoint(shared.mapInArrow(shared_only, prefixes.schema))
 
-    first = sets.where("size > 0").groupBy("key").agg(F.min("id").alias("id"))
-    needed = first.join(shared.select(F.col("id").alias("key")).distinct(), "key").select("id").distinct()
-    members = reliable_checkpoint(
-        docs.join(needed, "id").select("text").mapInArrow(_set_reader(n), "key long, grams array<long>, ranges array<int>")
-        .dropDuplicates(["key"]))
+    first = reliable_checkpoint(sets.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("ranges").alias("ranges")))
 
     def may_link(x: str, y: str) -> F.Column:
         """Size bound, then the most that two sets can share given the places of a common n-gram."""
@@ -61,12 +57,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return (low * 100 >= high * percent) & (most * (100 + percent) >= (low + high) * percent)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        a = members.select(F.col("key").alias("a"), F.col("grams").alias("x"), F.col("ranges").alias("p"))
-        b = members.select(F.col("key").alias("b"), F.col("grams").alias("y"), F.col("ranges").alias("q"))
-        both = pairs.join(a, "a").join(b, "b")
-        suffix = "aggregate(zip_with(p, q, (i, j) -> least(i, j)), 0, (s, i) -> s + i)"
-        enough = "{} * (100 + %d) >= (size(x) + size(y)) * %d" % (percent, percent)
-        return both.where(F.expr(f"case when {enough.format(suffix)} then {enough.format('size(array_intersect(x, y))')} else false end")).select("a", "b")
+        """Bound what two sets share by their counts in each range of values, then compare the sets that are left."""
+        enough = "{} * (100 + %d) >= ({} + {}) * %d" % (percent, percent)
+        ranges = first.select("key", "ranges")
+        pairs = pairs.join(ranges.toDF("a", "p"), "a").join(ranges.toDF("b", "q"), "b")
+        total = "aggregate({}, 0, (s, i) -> s + i)"
+        pairs = reliable_checkpoint(pairs.where(F.expr(enough.format(
+            total.format("zip_with(p, q, (i, j) -> least(i, j))"), total.format("p"), total.format("q")))).select("a", "b"))
+        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+        needed = reliable_checkpoint(first.join(keys, "key").select("id").distinct())
+        members = docs.join(checked_broadcast(needed), "id").select("text").mapInArrow(_set_reader(n), "key long, grams array<long>").dropDuplicates(["key"])
+        both = pairs.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b")
+        return both.where(F.expr(enough.format("size(array_intersect(x, y))", "size(x)", "size(y)"))).select("a", "b")
 
     groups = link_buckets(shared, may_link, verify)
     found = first.join(groups.withColumnRenamed("id", "key"), "key", "left").select(
@@ -94,15 +96,15 @@ def _profiler(n: int):
                 values, bounds = H.shingle_sets(chunk.column("text"), n)
                 slots.append((values % np.uint64(COUNTERS)).astype(np.int32))
                 size = np.diff(bounds).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([chunk.column("id"), pa.array(size), pa.array(_keys(values, bounds)),
+                yield pa.RecordBatch.from_arrays([chunk.column("id"), pa.array(size), pa.array(_keys(values, bounds)), _ranges(values, bounds),
                                                   pa.nulls(chunk.num_rows, pa.int32()), pa.nulls(chunk.num_rows, pa.binary())],
-                                                 names=["id", "size", "key", "part", "counts"])
+                                                 names=["id", "size", "key", "ranges", "part", "counts"])
             if slots:
                 seen += np.bincount(np.concatenate(slots), minlength=COUNTERS)
         if seen.any():
             parts = cell_counts.packed(seen)
-            none = [pa.nulls(parts.num_rows, t) for t in (kind, pa.int32(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*none, *parts.columns], names=["id", "size", "key", "part", "counts"])
+            none = [pa.nulls(parts.num_rows, t) for t in (kind, pa.int32(), pa.int64(), pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([*none, *parts.columns], names=["id", "size", "key", "ranges", "part", "counts"])
 
     return run
 
@@ -137,18 +139,22 @@ def _prefixer(n: int, percent: int, levels):
     return run
 
 
+def _ranges(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """How many of each set's n-grams fall into each of a few ranges of values."""
+    n = len(bounds) - 1
+    cells = np.repeat(np.arange(n), np.diff(bounds)) * _SUFFIX_RANGES + (values >> np.uint64(60)).astype(np.int64)
+    counts = np.bincount(cells, minlength=n * _SUFFIX_RANGES).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, counts.size + 1, _SUFFIX_RANGES), pa.int32()), pa.array(counts))
+
+
 def _set_reader(n: int):
-    """Emit each text's whole set, and how many of its n-grams fall into each of a few value ranges."""
+    """Emit each text's whole set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in H.all_chunks(batches, "text"):
             values, bounds = H.shingle_sets(chunk.column("text"), n)
-            owner = np.repeat(np.arange(chunk.num_rows), np.diff(bounds))
-            cell = owner * _SUFFIX_RANGES + (values >> np.uint64(60)).astype(np.int64)
-            ranges = np.bincount(cell, minlength=chunk.num_rows * _SUFFIX_RANGES).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_keys(values, bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64))),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, ranges.size + 1, _SUFFIX_RANGES), pa.int32()), pa.array(ranges))],
-                names=["key", "grams", "ranges"])
+                [pa.array(_keys(values, bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))],
+                names=["key", "grams"])
 
     return run
