@@ -118,13 +118,12 @@ def link_buckets(
     groups = connected_components(first)
 
     known = reliable_checkpoint(buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = known.join(mixed.select("bucket"), "bucket")
-    parts = open_rows.select("bucket", "component").distinct()
-    across = parts.alias("p").join(parts.alias("q"), F.expr("p.bucket = q.bucket and p.component < q.component")).select(
-        "p.bucket", F.col("p.component").alias("component"), F.col("q.component").alias("other"))
-    x = open_rows.select("bucket", "component", F.struct(*buckets.columns).alias("x"))
-    y = open_rows.select("bucket", F.col("component").alias("other"), F.struct(*buckets.columns).alias("y"))
-    rest = across.join(x, ["bucket", "component"]).join(y, ["bucket", "other"])
-    rest = rest.where(may_link("x", "y")).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    # In each bucket, only ids outside its largest group have to be compared with others.
+    parts = known.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    open_rows = known.join(parts.select("bucket", F.col("most.component").alias("main")), "bucket")
+    x, y = open_rows.where("component <> main").alias("x"), open_rows.alias("y")
+    apart = F.expr("x.bucket = y.bucket and x.component <> y.component and (y.component = y.main or x.id < y.id)")
+    rest = x.join(y, apart & may_link("x", "y"))
+    rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     return connected_components(first.union(verify(rest.distinct())))
