@@ -183,10 +183,10 @@ def build_lake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
-    """Build the lake in a fresh folder and answer the share-per-condition question in SQL over its views."""
+    """Build the lake in a fresh folder and ask for winter fares by borough in SQL over its views."""
     lake_root = L.fresh_dir(spark, "lake")
     LB.build_lake(_sources(spark, root), lake_root).collect()
-    return LS.sql_over_lake(spark, lake_root, LS.SHARE_BY_CONDITION_OVER_VIEWS)
+    return LS.sql_over_lake(spark, lake_root, LS.WINTER_FARES_BY_BOROUGH)
 
 
 def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:

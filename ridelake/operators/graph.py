@@ -29,7 +29,7 @@ def pagerank(
 
     rank(v) = (1 - d) / n + d * (sum over u of rank(u) * w(u, v) / out(u)
                                  + sum over dangling nodes x of rank(x) / n).
-    Iterates until the L1 change is below ``tol`` or ``max_iter`` rounds.
+    Iterates until the L1 change is below ``tol`` and raises if that takes more than ``max_iter`` rounds.
     """
     nodes = reliable_checkpoint(graph_nodes(edges))
     n = nodes.count()
@@ -60,11 +60,11 @@ def pagerank(
         ranks.unpersist()
         ranks = new
         if delta is not None and delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
 
 
-def bfs_hops(edges: DataFrame, source, max_iter: int | None = None) -> DataFrame:
+def bfs_hops(edges: DataFrame, source) -> DataFrame:
     """(node, hops): length of the shortest directed path from ``source``; the source has 0.
 
     Frontier expansion: each round joins the frontier with the edge list,
@@ -89,8 +89,6 @@ def bfs_hops(edges: DataFrame, source, max_iter: int | None = None) -> DataFrame
             break
         seen = reliable_checkpoint(seen.unionByName(nxt))
         frontier = nxt
-        if max_iter is not None and hops >= max_iter:
-            break
     return seen
 
 

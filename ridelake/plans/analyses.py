@@ -181,7 +181,10 @@ SELECT condition, n AS trips_count,
 FROM c"""
 
 # SQL over the lake views gives the same answer as the share per condition.
-SQL_OVER_VIEWS_SQL = TRIP_SHARE_BY_CONDITION_SQL
+SQL_OVER_VIEWS_SQL = f"""{_WITH}
+SELECT z.borough, f.month, count(*) AS trips, round(avg(f.base_passenger_fare), 4) AS mean_fare
+FROM fact f JOIN (SELECT CAST(location_id AS BIGINT) AS zone_id, max(borough) AS borough FROM taxi_zones GROUP BY 1) z ON z.zone_id = f.PULocationID
+WHERE f.year = 2023 AND f.month <= 3 GROUP BY ALL"""
 
 REVENUE_BY_CONDITION_SQL = f"""{_WITH}
 SELECT w.condition, CAST(sum({_money_sql(S.REVENUE_TERMS)}) AS DOUBLE) AS total_revenue

@@ -55,9 +55,10 @@ def is_wet(condition: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 
-def weather_key_ts(key: Column) -> Column:
-    """'yyyy-MM-dd HH' as a wall-clock timestamp."""
-    return F.to_timestamp_ntz(F.concat(key, F.lit(":00:00")))
+def hour_number(key: F.Column) -> F.Column:
+    """Clock hours from 1970 to a weather key, by the wall clock and so without any time zone."""
+    days = F.datediff(F.substring(key, 1, 10).cast("date"), F.lit("1970-01-01").cast("date"))
+    return days.cast("long") * 24 + F.substring(key, 12, 2).cast("long")
 
 
 def weather_coverage_gaps(trips: DataFrame, weather: DataFrame) -> DataFrame:
@@ -68,16 +69,13 @@ def weather_coverage_gaps(trips: DataFrame, weather: DataFrame) -> DataFrame:
     matched with trip counts per hour.
     """
     spark = weather.sparkSession
-    bounds = weather.agg(F.min("weather_id").alias("lo"), F.max("weather_id").alias("hi")).first()
+    bounds = weather.agg(F.min(hour_number(F.col("weather_id"))).alias("lo"), F.max(hour_number(F.col("weather_id"))).alias("hi")).first()
     if bounds.lo is None:
         return spark.createDataFrame([], "missing_hour string, trips long")
-    span = spark.createDataFrame([(bounds.lo, bounds.hi)], "lo string, hi string").select(
-        weather_key_ts(F.col("lo")).alias("lo"),
-        ((F.unix_seconds(weather_key_ts(F.col("hi")).cast("timestamp"))
-          - F.unix_seconds(weather_key_ts(F.col("lo")).cast("timestamp"))) / 3600).cast("long").alias("n"),
-    ).first()
-    hours = spark.range(0, span.n + 1).select(
-        X.hour_key(F.timestamp_add("HOUR", F.col("id"), F.lit(span.lo))).alias("missing_hour")
+    number = F.col("id").cast("int")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(number / 24).cast("int")).cast("string")
+    hours = spark.range(bounds.lo, bounds.hi + 1).select(
+        F.concat(day, F.lit(" "), F.lpad((number % 24).cast("string"), 2, "0")).alias("missing_hour")
     )
     gaps = hours.join(weather.select(F.col("weather_id").alias("missing_hour")), "missing_hour", "left_anti")
     counts = hourly_trips(trips).withColumnRenamed("weather", "missing_hour")
@@ -106,15 +104,17 @@ def trips_by_temperature(trips: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def rain_demand_lift(trips: DataFrame, weather: DataFrame) -> DataFrame:
-    """Mean trips per wet and per dry weather hour, and their ratio, per hour of day."""
+    """Mean trips per wet and per dry weather hour, and their ratio, for each of the 24 hours of day."""
     rows = weather_with_trips(trips, weather).where(F.col("condition").isNotNull())
     wet = is_wet(F.col("condition"))
-    per_hour = rows.groupBy(F.substring("weather_id", 12, 2).cast("int").alias("hour")).agg(
+    clock = weather.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    observed = rows.groupBy(F.substring("weather_id", 12, 2).cast("int").alias("hour")).agg(
         F.count_if(wet).cast("long").alias("wet_hours"),
         F.count_if(~wet).cast("long").alias("dry_hours"),
         F.sum(F.when(wet, F.col("trips"))).alias("_wet_trips"),
         F.sum(F.when(~wet, F.col("trips"))).alias("_dry_trips"),
     )
+    per_hour = clock.join(F.broadcast(observed), "hour", "left").fillna(0, ["wet_hours", "dry_hours"])
     wet_avg = _ratio(F.col("_wet_trips"), F.col("wet_hours"))
     dry_avg = _ratio(F.col("_dry_trips"), F.col("dry_hours"))
     return per_hour.select(
@@ -165,8 +165,7 @@ def weather_spell_demand(trips: DataFrame, weather: DataFrame) -> DataFrame:
     weather dimension only (one row per clock hour), never trip rows.
     """
     wet = weather_with_trips(trips, weather).where(F.coalesce(is_wet(F.col("condition")), F.lit(False)))
-    idx = (F.unix_seconds(weather_key_ts(F.col("weather_id")).cast("timestamp")) / 3600).cast("long")
-    ordered = wet.select("weather_id", "trips", idx.alias("_h"))
+    ordered = wet.select("weather_id", "trips", hour_number(F.col("weather_id")).alias("_h"))
     island = ordered.withColumn("_g", F.col("_h") - F.row_number().over(Window.orderBy("_h")))
     return island.groupBy("_g").agg(
         F.min("weather_id").alias("spell_start"),
@@ -673,10 +672,10 @@ FROM wt WHERE temperature IS NOT NULL GROUP BY 1"""
 
 RAIN_DEMAND_LIFT_SQL = f"""{_W}, {_WT},
 x AS (SELECT CAST(substr(weather_id, 12, 2) AS INTEGER) AS hour, lower(condition) LIKE '%rain%' AS wet, trips FROM wt WHERE condition IS NOT NULL)
-SELECT hour, count(*) FILTER (WHERE wet) AS wet_hours, count(*) FILTER (WHERE NOT wet) AS dry_hours,
+SELECT CAST(c.hour AS INTEGER) AS hour, count(*) FILTER (WHERE wet) AS wet_hours, count(*) FILTER (WHERE NOT wet) AS dry_hours,
        avg(trips) FILTER (WHERE wet) AS wet_avg, avg(trips) FILTER (WHERE NOT wet) AS dry_avg,
        CASE WHEN avg(trips) FILTER (WHERE NOT wet) <> 0 THEN avg(trips) FILTER (WHERE wet) / avg(trips) FILTER (WHERE NOT wet) END AS lift
-FROM x GROUP BY hour"""
+FROM range(24) c(hour) LEFT JOIN x ON x.hour = c.hour GROUP BY c.hour"""
 
 HOURLY_DEMAND_WEATHER_SQL = f"""{_W}
 SELECT w.weather_id, w.condition, w.temperature, count(f.weather) AS trips,

@@ -237,7 +237,7 @@ def datetime_table_extended(raw: DataFrame) -> DataFrame:
     c = F.col("datetime_id")
     return base.select(
         "*",
-        F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias("full_datetime"),
+        F.substring(c.cast("string"), 1, 19).alias("full_datetime"),
         F.to_date(c).alias("date"),
         F.weekofyear(c).alias("week"),
         F.date_format(c, "EEE").alias("day_name"),

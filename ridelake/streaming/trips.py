@@ -29,6 +29,7 @@ store (``spark.sql.streaming.stateStore.providerClass``).
 from __future__ import annotations
 
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,15 +88,15 @@ def _not_stored(batch: DataFrame, stored: DataFrame | None, cols: list[str]) ->
 # ---------------------------------------------------------------------------
 
 
-def _batch_start(spark: SparkSession, table: str, batch_id: int, stored: DataFrame | None) -> int:
+def _batch_start(spark: SparkSession, table: str, batch_id: int, stored: DataFrame | None, feed: str) -> int:
     """First id offset of a micro-batch, recorded before its rows are written.
 
     A replayed batch (after a failure between writing and committing) finds
     its marker and reuses the same offset, so it numbers its rows exactly as
-    the first attempt did. Markers live in a hidden folder that table readers
-    skip.
+    the first attempt did. Markers belong to one feed, as every feed counts its
+    batches from zero, and live in a hidden folder that table readers skip.
     """
-    marker = f"{table}/_stream_batches/{batch_id}"
+    marker = f"{table}/_stream_batches/{feed}/{batch_id}"
     seen = _read_or_none(spark, marker, fmt="json")
     if seen is not None:
         row = seen.first()
@@ -106,11 +107,12 @@ def _batch_start(spark: SparkSession, table: str, batch_id: int, stored: DataFra
     return start
 
 
-def append_fact_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+def append_fact_batch(batch: DataFrame, table: str, batch_id: int, feed: str = "feed") -> None:
     """Clean one micro-batch of new distinct trips as for the trip fact and append it.
 
     The batch holds only trips never seen earlier in the stream (see
-    :func:`start_fact_append`). Its trips are numbered after the stored
+    :func:`start_fact_append`); those that the table holds from elsewhere, such
+    as an earlier feed, are left out. Its trips are numbered after the stored
     maximum id (unique, not necessarily dense across batches) and written into
     request year/month folders. If the batch is replayed, ids it already
     wrote are skipped, so no trip is stored twice.
@@ -118,7 +120,9 @@ def append_fact_batch(batch: DataFrame, table: str, batch_id: int) -> None:
     spark = batch.sparkSession
     keyed = M.with_trip_keys(batch, keep_raw_base=True)
     stored = _read_or_none(spark, table)
-    start = _batch_start(spark, table, batch_id, stored)
+    start = _batch_start(spark, table, batch_id, stored, feed)
+    if start:
+        keyed = _not_stored(keyed, stored.where(F.col("trip_id") <= F.lit(start)), S.TRIP_SOURCE_COLUMNS)
     numbered = dense_ids(keyed, M.trip_order_columns(), "trip_id").withColumn(
         "trip_id", F.col("trip_id") + F.lit(start)
     )
@@ -135,8 +139,9 @@ def start_fact_append(stream: DataFrame, table: str, checkpoint: str, available_
     fill), with the de-duplication state kept in the checkpoint, so a trip
     resent by a later release or replayed after a restart is stored once.
     """
+    feed = sha256(checkpoint.encode()).hexdigest()[:16]
     writer = distinct_trip_stream(stream).writeStream.foreachBatch(
-        lambda df, batch_id: append_fact_batch(df, table, batch_id)
+        lambda df, batch_id: append_fact_batch(df, table, batch_id, feed)
     )
     return _run(writer, checkpoint, available_now)
 
