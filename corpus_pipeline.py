@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm import decontaminate, language_id, mixing, ngram_join, sharding
-from ridelake.operators.relational import checkpoint_dir
+from ridelake.operators.relational import checked_broadcast, checkpoint_dir, reliable_checkpoint
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -23,10 +23,15 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
+    """Keep the document with the smallest id of each group of similar ones, and one of each repeated row."""
     groups = ngram_join.similar_groups(docs)
-    kept = groups.where("component_id <=> doc_id").select("doc_id").distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    kept = groups.where("component_id <=> doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    docs = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    # Rows repeat rarely, so only those that do are brought together.
+    repeated = docs.groupBy(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = checked_broadcast(reliable_checkpoint(repeated))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
+    return docs.join(repeated, same, "left_anti").union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def free_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
