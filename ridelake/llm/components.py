@@ -14,6 +14,9 @@ from ridelake.operators.relational import reliable_checkpoint
 # Links that one task may join up in memory (about 100 bytes each).
 TASK_LINKS = 1_000_000
 
+# Cheap passes over shared buckets before the one that tests all pairs left; any number gives the same groups.
+PASSES = 3
+
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Label every linked id with the smallest id it can reach.
@@ -101,29 +104,41 @@ def link_buckets(
     ``may_link(one, other)`` holds, a cheap test on the rows' aliases.
     ``verify`` takes distinct pairs ``a < b`` and returns those truly linked.
 
-    A first pass tests each id only against one that stands before it or first in
-    most of its buckets, which joins most members of large groups of copies. After that,
+    The first passes test each id only against one partner in another group,
+    the one met in most of its buckets among those that stand before it or first; later
+    passes shuffle the order. That joins most members of large groups of copies. After that,
     only pairs whose ends are still in different groups can change the result;
-    a second pass tests every one of them. No link that would join two groups is lost.
+    the last pass tests every one of them. No link that would join two groups is lost.
     Returns ``id`` and ``component`` for all ids that are linked.
     """
-    order = Window.partitionBy("bucket").orderBy("size", "id")
-    row = F.struct(*buckets.columns)
-    near = buckets.select(row.alias("y"), F.lag(row).over(order).alias("before"), F.first(row).over(order).alias("hub"))
-    near = near.select("y", F.explode(F.array("before", "hub")).alias("x")).where("x.id <> y.id").where(may_link("x", "y"))
-    # One partner for each id is enough here: the one met in most buckets.
-    near = near.groupBy(F.col("y.id").alias("y"), F.col("x.id").alias("x")).agg(F.count(F.lit(1)).alias("n"))
-    near = near.groupBy("y").agg(F.max(F.struct("n", "x")).alias("best")).select(F.least("y", "best.x").alias("a"), F.greatest("y", "best.x").alias("b"))
-    first = reliable_checkpoint(verify(near.distinct()))
-    groups = connected_components(first)
+    links = None
+    rows = buckets.withColumn("component", F.col("id"))
+    for turn in range(PASSES):
+        order = Window.partitionBy("bucket").orderBy(*([F.xxhash64("id", F.lit(turn))] if turn else ["size", "id"]))
+        row = F.struct(*rows.columns)
+        near = rows.select(row.alias("y"), F.lag(row).over(order).alias("before"), F.first(row).over(order).alias("hub"))
+        near = near.select("y", F.explode(F.array("before", "hub")).alias("x")).where("x.component <> y.component").where(may_link("x", "y"))
+        near = near.groupBy(F.col("y.id").alias("y"), F.col("x.id").alias("x")).agg(F.count(F.lit(1)).alias("n"))
+        near = near.groupBy("y").agg(F.max(F.struct("n", "x")).alias("best")).select(
+            F.least("y", "best.x").alias("a"), F.greatest("y", "best.x").alias("b"))
+        found = reliable_checkpoint(verify(near.distinct()))
+        if links is not None and found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+        rows = _open_rows(rows.drop("component", "main"), groups)
 
-    known = reliable_checkpoint(buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
     # In each bucket, only ids outside its largest group have to be compared with others.
-    parts = known.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
-        F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_rows = known.join(parts.select("bucket", F.col("most.component").alias("main")), "bucket")
-    x, y = open_rows.where("component <> main").alias("x"), open_rows.alias("y")
+    x, y = rows.where("component <> main").alias("x"), rows.alias("y")
     apart = F.expr("x.bucket = y.bucket and x.component <> y.component and (y.component = y.main or x.id < y.id)")
     rest = x.join(y, apart & may_link("x", "y"))
     rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    return connected_components(first.union(verify(rest.distinct())))
+    return connected_components(links.union(verify(rest.distinct())))
+
+
+def _open_rows(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several groups, with each id's group and the bucket's largest one (``main``)."""
+    known = reliable_checkpoint(buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    parts = known.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    return reliable_checkpoint(known.join(parts.select("bucket", F.col("most.component").alias("main")), "bucket"))

@@ -24,6 +24,7 @@ from ridelake.operators.relational import checked_broadcast, reliable_checkpoint
 # Counters for n-gram frequencies. More of them tell rare n-grams apart better; the result stays the same.
 COUNTERS = 1 << 22
 _SUFFIX_RANGES = 16
+_PARITY_BITS = 512
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -40,29 +41,36 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     spark = docs.sparkSession
 
-    profile = reliable_checkpoint(docs.mapInArrow(_profiler(n), f"id {dict(docs.dtypes)['id']}, size int, key long, ranges array<int>, part int, counts binary"))
-    sets = profile.where("part is null").select("id", "size", "key", "ranges")
+    profile = reliable_checkpoint(docs.mapInArrow(_profiler(n), f"id {dict(docs.dtypes)['id']}, size int, key long, ranges array<int>, parity array<bigint>, part int, counts binary"))
+    sets = profile.where("part is null").select("id", "size", "key", "ranges", "parity")
     levels = spark.sparkContext.broadcast(_levels(profile.where("part is not null").select("part", "counts")))
 
     prefixes = docs.select("text").mapInArrow(_prefixer(n, percent, levels), "bucket long, id long, size int, place int")
     shared = prefixes.repartition("bucket").sortWithinPartitions("bucket", "size", "id")
     shared = reliable_checkpoint(shared.mapInArrow(shared_only, prefixes.schema))
 
-    first = reliable_checkpoint(sets.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("ranges").alias("ranges")))
+    first = reliable_checkpoint(sets.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("ranges").alias("ranges"), F.first("parity").alias("parity")))
 
     def may_link(x: str, y: str) -> F.Column:
-        """Size bound, then the most that two sets can share given the places of a common n-gram."""
+        """Size bound, then the most that two sets can share if this is the first n-gram they share.
+
+        Similar sets pass in the bucket of their first shared n-gram; later ones need not let them through.
+        """
         low, high = F.least(f"{x}.size", f"{y}.size"), F.greatest(f"{x}.size", f"{y}.size")
-        most = F.least(f"{x}.place", f"{y}.place") + F.least(F.expr(f"{x}.size - {x}.place"), F.expr(f"{y}.size - {y}.place"))
+        most = F.least(F.expr(f"{x}.size - {x}.place"), F.expr(f"{y}.size - {y}.place"))
         return (low * 100 >= high * percent) & (most * (100 + percent) >= (low + high) * percent)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        """Bound what two sets share by their counts in each range of values, then compare the sets that are left."""
+        """Bound what two sets share by their counts in each range of values and by their parities, then compare the sets that are left.
+
+        Each bit in which the parities differ stands for at least one n-gram that only one of the sets holds.
+        """
         enough = "{} * (100 + %d) >= ({} + {}) * %d" % (percent, percent)
-        ranges = first.select("key", "ranges")
-        pairs = pairs.join(ranges.toDF("a", "p"), "a").join(ranges.toDF("b", "q"), "b")
+        bounds = first.select("key", "ranges", "parity")
+        pairs = pairs.join(bounds.toDF("a", "p", "v"), "a").join(bounds.toDF("b", "q", "w"), "b")
         total = "aggregate({}, 0, (s, i) -> s + i)"
-        pairs = reliable_checkpoint(pairs.where(F.expr(enough.format(
+        both, apart = f"({total.format('p')} + {total.format('q')})", total.format("zip_with(v, w, (i, j) -> bit_count(i ^ j))")
+        pairs = reliable_checkpoint(pairs.where(f"{apart} * {100 + percent} <= {both} * {100 - percent}").where(F.expr(enough.format(
             total.format("zip_with(p, q, (i, j) -> least(i, j))"), total.format("p"), total.format("q")))).select("a", "b"))
         keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
         needed = reliable_checkpoint(first.join(keys, "key").select("id").distinct())
@@ -96,15 +104,15 @@ def _profiler(n: int):
                 values, bounds = H.shingle_sets(chunk.column("text"), n)
                 slots.append((values % np.uint64(COUNTERS)).astype(np.int32))
                 size = np.diff(bounds).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([chunk.column("id"), pa.array(size), pa.array(_keys(values, bounds)), _ranges(values, bounds),
+                yield pa.RecordBatch.from_arrays([chunk.column("id"), pa.array(size), pa.array(_keys(values, bounds)), _ranges(values, bounds), _parity(values, bounds),
                                                   pa.nulls(chunk.num_rows, pa.int32()), pa.nulls(chunk.num_rows, pa.binary())],
-                                                 names=["id", "size", "key", "ranges", "part", "counts"])
+                                                 names=["id", "size", "key", "ranges", "parity", "part", "counts"])
             if slots:
                 seen += np.bincount(np.concatenate(slots), minlength=COUNTERS)
         if seen.any():
             parts = cell_counts.packed(seen)
-            none = [pa.nulls(parts.num_rows, t) for t in (kind, pa.int32(), pa.int64(), pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([*none, *parts.columns], names=["id", "size", "key", "ranges", "part", "counts"])
+            none = [pa.nulls(parts.num_rows, t) for t in (kind, pa.int32(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*none, *parts.columns], names=["id", "size", "key", "ranges", "parity", "part", "counts"])
 
     return run
 
@@ -147,6 +155,14 @@ def _ranges(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(0, counts.size + 1, _SUFFIX_RANGES), pa.int32()), pa.array(counts))
 
 
+def _parity(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each set, whether an odd number of its n-grams falls on each of a few bits."""
+    n = len(bounds) - 1
+    cells = np.repeat(np.arange(n), np.diff(bounds)) * _PARITY_BITS + ((values >> np.uint64(20)) % np.uint64(_PARITY_BITS)).astype(np.int64)
+    odd = np.packbits(np.bincount(cells, minlength=n * _PARITY_BITS) & 1).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, odd.size + 1, _PARITY_BITS // 64), pa.int32()), pa.array(odd))
+
+
 def _set_reader(n: int):
     """Emit each text's whole set."""
 
