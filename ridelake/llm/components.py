@@ -95,7 +95,8 @@ def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def link_buckets(
-    buckets: DataFrame, may_link: Callable[[str, str], F.Column], verify: Callable[[DataFrame], DataFrame]
+    buckets: DataFrame, may_link: Callable[[str, str], F.Column], verify: Callable[[DataFrame], DataFrame],
+    sketches: DataFrame | None = None, alike: Callable[[str, str], F.Column] = lambda x, y: F.lit(True),
 ) -> DataFrame:
     """Find the connected groups among ids that share buckets, without all pairs of a large bucket.
 
@@ -103,6 +104,8 @@ def link_buckets(
     needs; two ids can only be linked when they share a bucket and
     ``may_link(one, other)`` holds, a cheap test on the rows' aliases.
     ``verify`` takes distinct pairs ``a < b`` and returns those truly linked.
+    ``sketches`` may hold more columns for each ``id``; the last pass adds them to
+    the few rows it compares and keeps only pairs for which ``alike`` holds as well.
 
     The first passes test each id only against one partner in another group,
     the one met in most of its buckets among those that stand before it or first; later
@@ -129,9 +132,11 @@ def link_buckets(
         rows = _open_rows(rows.drop("component", "main"), groups)
 
     # In each bucket, only ids outside its largest group have to be compared with others.
+    if sketches is not None:
+        rows = reliable_checkpoint(rows.join(sketches, "id"))
     x, y = rows.where("component <> main").alias("x"), rows.alias("y")
     apart = F.expr("x.bucket = y.bucket and x.component <> y.component and (y.component = y.main or x.id < y.id)")
-    rest = x.join(y, apart & may_link("x", "y"))
+    rest = x.join(y, apart & may_link("x", "y") & alike("x", "y"))
     rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     return connected_components(links.union(verify(rest.distinct())))
 

@@ -47,38 +47,36 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     prefixes = docs.select("text").mapInArrow(_prefixer(n, percent, levels), "bucket long, id long, size int, place int")
     shared = prefixes.repartition("bucket").sortWithinPartitions("bucket", "size", "id")
-    shared = reliable_checkpoint(shared.mapInArrow(shared_only, prefixes.schema))
+    shared = reliable_checkpoint(shared.mapInArrow(shared_only, prefixes.schema).mapInArrow(_without_chance_meetings(percent), prefixes.schema))
 
-    first = reliable_checkpoint(sets.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("ranges").alias("ranges"), F.first("parity").alias("parity")))
+    first = reliable_checkpoint(sets.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("ranges").alias("ranges"), F.first("parity").alias("parity")))
 
     def may_link(x: str, y: str) -> F.Column:
-        """Size bound, then the most that two sets can share if this is the first n-gram they share.
+        x, y = ([F.col(f"{row}.{c}").cast("long") for c in ("size", "place")] for row in (x, y))
+        return _may_link(x, y, F.least, F.greatest, percent)
 
-        Similar sets pass in the bucket of their first shared n-gram; later ones need not let them through.
-        """
-        low, high = F.least(f"{x}.size", f"{y}.size"), F.greatest(f"{x}.size", f"{y}.size")
-        most = F.least(F.expr(f"{x}.size - {x}.place"), F.expr(f"{y}.size - {y}.place"))
-        return (low * 100 >= high * percent) & (most * (100 + percent) >= (low + high) * percent)
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        """Bound what two sets share by their counts in each range of values and by their parities, then compare the sets that are left.
+    def alike(x: str, y: str) -> F.Column:
+        """Bound what two sets share by their counts in each range of values and by their parities.
 
         Each bit in which the parities differ stands for at least one n-gram that only one of the sets holds.
         """
-        enough = "{} * (100 + %d) >= ({} + {}) * %d" % (percent, percent)
-        bounds = first.select("key", "ranges", "parity")
-        pairs = pairs.join(bounds.toDF("a", "p", "v"), "a").join(bounds.toDF("b", "q", "w"), "b")
-        total = "aggregate({}, 0, (s, i) -> s + i)"
-        both, apart = f"({total.format('p')} + {total.format('q')})", total.format("zip_with(v, w, (i, j) -> bit_count(i ^ j))")
-        pairs = reliable_checkpoint(pairs.where(f"{apart} * {100 + percent} <= {both} * {100 - percent}").where(F.expr(enough.format(
-            total.format("zip_with(p, q, (i, j) -> least(i, j))"), total.format("p"), total.format("q")))).select("a", "b"))
+        shared = " + ".join(f"least({x}.ranges[{i}], {y}.ranges[{i}])" for i in range(_SUFFIX_RANGES))
+        apart = " + ".join(f"bit_count({x}.parity[{i}] ^ {y}.parity[{i}])" for i in range(_PARITY_BITS // 64))
+        both = f"({x}.size + {y}.size)"
+        return F.expr(f"({apart}) * {100 + percent}L <= {both} * {100 - percent}L and ({shared}) * {100 + percent}L >= {both} * {percent}L")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        """Compare the sets of the pairs that the bounds leave."""
+        bounds = F.struct("size", "ranges", "parity")
+        pairs = pairs.join(first.select(F.col("key").alias("a"), bounds.alias("p")), "a").join(first.select(F.col("key").alias("b"), bounds.alias("q")), "b")
+        pairs = reliable_checkpoint(pairs.where(alike("p", "q")).select("a", "b"))
         keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
         needed = reliable_checkpoint(first.join(keys, "key").select("id").distinct())
         members = docs.join(checked_broadcast(needed), "id").select("text").mapInArrow(_set_reader(n), "key long, grams array<long>").dropDuplicates(["key"])
         both = pairs.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b")
-        return both.where(F.expr(enough.format("size(array_intersect(x, y))", "size(x)", "size(y)"))).select("a", "b")
+        return both.where(f"size(array_intersect(x, y)) * {100 + percent}L >= (size(x) + size(y)) * {percent}L").select("a", "b")
 
-    groups = link_buckets(shared, may_link, verify)
+    groups = link_buckets(shared, may_link, verify, first.select(F.col("key").alias("id"), "ranges", "parity"), alike)
     found = first.join(groups.withColumnRenamed("id", "key"), "key", "left").select(
         "key", "id", F.coalesce("component", "key").alias("component"))
     lowest = found.groupBy("component").agg(F.min("id").alias("lowest"))
@@ -87,6 +85,37 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"), F.coalesce("lowest", "id").alias("component_id"))
 
 
+def _may_link(x, y, least, greatest, percent: int):
+    """Size bound, then the most that two sets can share if this is the first n-gram they share.
+
+    ``x`` and ``y`` are the size of a set and the place of the n-gram in it, as columns or arrays.
+    Similar sets pass in the bucket of their first shared n-gram; later ones need not let them through.
+    """
+    (size, place), (other, there) = x, y
+    most = least(size - place, other - there)
+    return (least(size, other) * 100 >= greatest(size, other) * percent) & (most * (100 + percent) >= (size + other) * percent)
+
+
+def _without_chance_meetings(percent: int):
+    """Of rows sorted by bucket, drop the buckets of just two sets that cannot be similar; most buckets are such.
+
+    The first and last bucket of a batch may go on in another one and stay.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bucket, size, place = (batch.column(c).to_numpy().astype(np.int64) for c in ("bucket", "size", "place"))
+            starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if bucket.size else np.zeros(0, np.int64)
+            one = starts[1:-1][np.diff(starts)[1:] == 2]
+            other = one + 1
+            apart = ~_may_link((size[one], place[one]), (size[other], place[other]), np.minimum, np.maximum, percent)
+            keep = np.ones(bucket.size, bool)
+            keep[one[apart]] = keep[other[apart]] = False
+            yield batch.filter(pa.array(keep))
+
+    return run
+
+
 def _keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A 64-bit name for each set; equal sets have equal names."""
     sums = np.r_[np.uint64(0), np.cumsum(H.mix(values + np.uint64(7)), dtype=np.uint64)]
