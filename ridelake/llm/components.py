@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.relational import reliable_checkpoint
+from ridelake.operators.relational import checked_broadcast, reliable_checkpoint
 
 # Links that one task may join up in memory (about 100 bytes each).
 TASK_LINKS = 1_000_000
@@ -111,10 +111,11 @@ def link_buckets(
     the one met in most of its buckets among those that stand before it or first; later
     passes shuffle the order. That joins most members of large groups of copies. After that,
     only pairs whose ends are still in different groups can change the result;
-    the last pass tests every one of them. No link that would join two groups is lost.
+    the last pass tests every one of them. No pair is tested twice, and no link
+    that would join two groups is lost.
     Returns ``id`` and ``component`` for all ids that are linked.
     """
-    links = None
+    links = tested = None
     rows = buckets.withColumn("component", F.col("id"))
     for turn in range(PASSES):
         order = Window.partitionBy("bucket").orderBy(*([F.xxhash64("id", F.lit(turn))] if turn else ["size", "id"]))
@@ -122,9 +123,13 @@ def link_buckets(
         near = rows.select(row.alias("y"), F.lag(row).over(order).alias("before"), F.first(row).over(order).alias("hub"))
         near = near.select("y", F.explode(F.array("before", "hub")).alias("x")).where("x.component <> y.component").where(may_link("x", "y"))
         near = near.groupBy(F.col("y.id").alias("y"), F.col("x.id").alias("x")).agg(F.count(F.lit(1)).alias("n"))
-        near = near.groupBy("y").agg(F.max(F.struct("n", "x")).alias("best")).select(
-            F.least("y", "best.x").alias("a"), F.greatest("y", "best.x").alias("b"))
-        found = reliable_checkpoint(verify(near.distinct()))
+        near = near.withColumns({"a": F.least("x", "y"), "b": F.greatest("x", "y")})
+        if tested is not None:
+            near = near.join(checked_broadcast(tested), ["a", "b"], "left_anti")
+        near = near.groupBy("y").agg(F.max(F.struct("n", "x", "a", "b")).alias("best")).select("best.a", "best.b")
+        near = reliable_checkpoint(near.distinct())
+        tested = near if tested is None else tested.union(near)
+        found = reliable_checkpoint(verify(near))
         if links is not None and found.isEmpty():
             break
         links = found if links is None else links.union(found)
@@ -138,7 +143,8 @@ def link_buckets(
     apart = F.expr("x.bucket = y.bucket and x.component <> y.component and (y.component = y.main or x.id < y.id)")
     rest = x.join(y, apart & may_link("x", "y") & alike("x", "y"))
     rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    return connected_components(links.union(verify(rest.distinct())))
+    rest = rest.distinct().join(checked_broadcast(tested), ["a", "b"], "left_anti")
+    return connected_components(links.union(verify(rest)))
 
 
 def _open_rows(buckets: DataFrame, groups: DataFrame) -> DataFrame:

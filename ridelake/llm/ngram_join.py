@@ -9,6 +9,7 @@ per pair.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,9 +73,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         pairs = reliable_checkpoint(pairs.where(alike("p", "q")).select("a", "b"))
         keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
         needed = reliable_checkpoint(first.join(keys, "key").select("id").distinct())
-        members = docs.join(checked_broadcast(needed), "id").select("text").mapInArrow(_set_reader(n), "key long, grams array<long>").dropDuplicates(["key"])
+        members = docs.join(checked_broadcast(needed), "id").select("text").mapInArrow(_packed_texts(n), "key long, packed binary").dropDuplicates(["key"])
         both = pairs.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b")
-        return both.where(f"size(array_intersect(x, y)) * {100 + percent}L >= (size(x) + size(y)) * {percent}L").select("a", "b")
+        return both.mapInArrow(_similar_only(n, percent), pairs.schema)
 
     groups = link_buckets(shared, may_link, verify, first.select(F.col("key").alias("id"), "ranges", "parity"), alike)
     found = first.join(groups.withColumnRenamed("id", "key"), "key", "left").select(
@@ -192,14 +193,29 @@ def _parity(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(0, odd.size + 1, _PARITY_BITS // 64), pa.int32()), pa.array(odd))
 
 
-def _set_reader(n: int):
-    """Emit each text's whole set."""
+def _packed_texts(n: int):
+    """Emit each text compressed, which takes a third of the space of its set, under the name of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in H.all_chunks(batches, "text"):
-            values, bounds = H.shingle_sets(chunk.column("text"), n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_keys(values, bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))],
-                names=["key", "grams"])
+            keys = _keys(*H.shingle_sets(chunk.column("text"), n))
+            packed = [zlib.compress((text or "").encode()) for text in chunk.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(packed, pa.binary())], names=["key", "packed"])
+
+    return run
+
+
+def _similar_only(n: int, percent: int):
+    """Of pairs with both texts, keep those whose sets are similar enough."""
+
+    def similar(x: bytes, y: bytes) -> bool:
+        values, bounds = H.shingle_sets(pa.array([zlib.decompress(x), zlib.decompress(y)], pa.binary()).cast(pa.string()), n)
+        shared = values.size - np.unique(values).size
+        return shared * (100 + percent) >= int(bounds[-1]) * percent
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [similar(x.as_py(), y.as_py()) for x, y in zip(batch.column("x"), batch.column("y"))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
