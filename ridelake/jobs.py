@@ -2,7 +2,9 @@
 
 Raw sources are Parquet tables named ``fhv_trips``, ``weather_obs``,
 ``taxi_zones`` and ``hv_bases`` under ``root``. Each job reads them, builds
-what it needs of the lake model and returns a DataFrame. Jobs that write take
+what it needs of the lake model and returns a DataFrame. Analyses also take the
+root of a stored lake and then read its tables, which saves cleaning all trips
+for each question. Jobs that write take
 their output folder from the session (see :func:`ridelake.sources.lake.work_dir`)
 and return the written rows as read back.
 """
@@ -27,11 +29,28 @@ from ridelake.sources import raw as R
 
 
 def _trips(spark: SparkSession, root: str) -> DataFrame:
-    return M.clean_trips(R.read_trips(spark, root))
+    stored = L.stored_table(spark, root, "trip")
+    return M.clean_trips(R.read_trips(spark, root)) if stored is None else stored
 
 
 def _weather(spark: SparkSession, root: str) -> DataFrame:
-    return M.weather_table(R.read_weather(spark, root), validate=False)
+    stored = L.stored_table(spark, root, "weather")
+    return M.weather_table(R.read_weather(spark, root), validate=False) if stored is None else stored
+
+
+def _zones(spark: SparkSession, root: str) -> DataFrame:
+    stored = L.stored_table(spark, root, "location")
+    return R.read_zones(spark, root) if stored is None else stored
+
+
+def _bases(spark: SparkSession, root: str) -> DataFrame:
+    stored = L.stored_table(spark, root, "hvl")
+    return R.read_bases(spark, root) if stored is None else stored.withColumnRenamed("base_num", "license_number")
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a lake table to a fresh lake folder and return it as stored."""
+    return LB.write_dimension(df, L.fresh_dir(df.sparkSession, "lake"), name)
 
 
 # --- the nine analyses -------------------------------------------------------
@@ -94,7 +113,7 @@ def total_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
     return _by_measure(
-        A.revenue_by_affiliation(_trips(spark, root), R.read_bases(spark, root)),
+        A.revenue_by_affiliation(_trips(spark, root), _bases(spark, root)),
         "total_revenue", "affiliation",
     )
 
@@ -123,26 +142,26 @@ def trips_by_weekday_as_written(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_pickup_zones(_trips(spark, root), R.read_zones(spark, root))
+    return A.top_pickup_zones(_trips(spark, root), _zones(spark, root))
 
 
 # --- model tables --------------------------------------------------------------
 
 
 def dim_weather(spark: SparkSession, root: str) -> DataFrame:
-    return M.weather_table(R.read_weather(spark, root))
+    return LB.write_weather(R.read_weather(spark, root), L.fresh_dir(spark, "lake"))
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
-    return M.location_table(R.read_zones(spark, root))
+    return _written(M.location_table(R.read_zones(spark, root)), "location")
 
 
 def dim_licence(spark: SparkSession, root: str) -> DataFrame:
-    return M.licence_table(R.read_bases(spark, root))
+    return _written(M.licence_table(R.read_bases(spark, root)), "hvl")
 
 
 def dim_datetime(spark: SparkSession, root: str) -> DataFrame:
-    return M.datetime_table(R.read_trips(spark, root))
+    return _written(M.datetime_table(R.read_trips(spark, root)), "datetime")
 
 
 def dim_datetime_as_written(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +173,7 @@ def dim_datetime_extended(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_parse_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return M.weather_rejects(R.read_weather(spark, root))
+    return LB.write_weather_rejects(R.read_weather(spark, root), L.fresh_dir(spark, "lake"))
 
 
 # --- lake building ---------------------------------------------------------------
@@ -229,11 +248,11 @@ def unmatched_weather_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_zone_trips(spark: SparkSession, root: str) -> DataFrame:
-    return AU.unknown_zone_trips(_trips(spark, root), R.read_zones(spark, root))
+    return AU.unknown_zone_trips(_trips(spark, root), _zones(spark, root))
 
 
 def unknown_base_trips(spark: SparkSession, root: str) -> DataFrame:
-    return AU.unknown_base_trips(_trips(spark, root), R.read_bases(spark, root))
+    return AU.unknown_base_trips(_trips(spark, root), _bases(spark, root))
 
 
 def release_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -291,27 +310,27 @@ def daily_trip_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_affiliation_trend(spark: SparkSession, root: str) -> DataFrame:
-    return I.weekly_affiliation_trend(_trips(spark, root), R.read_bases(spark, root))
+    return I.weekly_affiliation_trend(_trips(spark, root), _bases(spark, root))
 
 
 def operator_market_share(spark: SparkSession, root: str) -> DataFrame:
-    return I.operator_market_share(_trips(spark, root), R.read_bases(spark, root))
+    return I.operator_market_share(_trips(spark, root), _bases(spark, root))
 
 
 def monthly_operator_summary(spark: SparkSession, root: str) -> DataFrame:
-    return I.monthly_operator_summary(_trips(spark, root), R.read_bases(spark, root))
+    return I.monthly_operator_summary(_trips(spark, root), _bases(spark, root))
 
 
 def shared_match_rate_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
-    return I.shared_match_rate_by_affiliation(_trips(spark, root), R.read_bases(spark, root))
+    return I.shared_match_rate_by_affiliation(_trips(spark, root), _bases(spark, root))
 
 
 def driver_pay_share_by_affiliation(spark: SparkSession, root: str) -> DataFrame:
-    return I.driver_pay_share_by_affiliation(_trips(spark, root), R.read_bases(spark, root))
+    return I.driver_pay_share_by_affiliation(_trips(spark, root), _bases(spark, root))
 
 
 def base_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return I.base_activity_by_month(_trips(spark, root), R.read_bases(spark, root))
+    return I.base_activity_by_month(_trips(spark, root), _bases(spark, root))
 
 
 def congestion_fee_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -339,19 +358,19 @@ def trip_length_histogram_by_condition(spark: SparkSession, root: str) -> DataFr
 
 
 def airport_trips_by_condition(spark: SparkSession, root: str) -> DataFrame:
-    return I.airport_trips_by_condition(_trips(spark, root), _weather(spark, root), R.read_zones(spark, root))
+    return I.airport_trips_by_condition(_trips(spark, root), _weather(spark, root), _zones(spark, root))
 
 
 def service_zone_demand_by_condition(spark: SparkSession, root: str) -> DataFrame:
-    return I.service_zone_demand_by_condition(_trips(spark, root), _weather(spark, root), R.read_zones(spark, root))
+    return I.service_zone_demand_by_condition(_trips(spark, root), _weather(spark, root), _zones(spark, root))
 
 
 def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return I.borough_flow_matrix(_trips(spark, root), R.read_zones(spark, root))
+    return I.borough_flow_matrix(_trips(spark, root), _zones(spark, root))
 
 
 def trip_speed_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return I.trip_speed_by_hour(_trips(spark, root), R.read_zones(spark, root))
+    return I.trip_speed_by_hour(_trips(spark, root), _zones(spark, root))
 
 
 def zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:
@@ -359,7 +378,7 @@ def zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trips_rollup_borough_zone(spark: SparkSession, root: str) -> DataFrame:
-    return I.trips_rollup_borough_zone(_trips(spark, root), R.read_zones(spark, root))
+    return I.trips_rollup_borough_zone(_trips(spark, root), _zones(spark, root))
 
 
 def zone_rank_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +390,7 @@ def weekday_hour_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
-    return I.trip_anomaly_report(_trips(spark, root), R.read_zones(spark, root))
+    return I.trip_anomaly_report(_trips(spark, root), _zones(spark, root))
 
 
 # --- approximate statistics, zone graph and models ----------------------------------

@@ -84,16 +84,21 @@ def sampled_revenue_by_condition(
 ) -> DataFrame:
     """Revenue per condition estimated from a uniform Bernoulli sample of trips.
 
-    Each trip is kept with probability ``fraction``; the sampled seven-term
-    revenue is scaled by 1 / fraction. Every condition with matched trips gets
-    a row, also when none of its trips was drawn.
+    Each trip is drawn with probability ``fraction`` by a hash of its values, so
+    the sample does not depend on how rows are partitioned. The sampled
+    seven-term revenue is scaled by the share of the condition's trips that was
+    drawn. Every condition with matched trips gets a row, with a NULL estimate
+    when none of its trips was drawn.
     """
-    flagged = trips.withColumn("_drawn", F.rand(seed) < F.lit(fraction))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *S.TRIP_SOURCE_COLUMNS), F.lit(1 << 30))
+    flagged = trips.withColumn("_drawn", draw < F.lit(fraction * (1 << 30)))
     rev = X.money_total(S.REVENUE_TERMS)
     joined = by_weather_hour(
         flagged, weather,
-        [F.count_if(F.col("_drawn")).alias("k"), F.sum(F.when(F.col("_drawn"), rev)).alias("r")],
+        [F.count_if(F.col("_drawn")).alias("k"), F.sum(F.when(F.col("_drawn"), rev)).alias("r"),
+         F.count(rev).alias("n_all"), F.count(F.when(F.col("_drawn"), rev)).alias("n_drawn")],
     )
-    out = joined.groupBy("condition").agg(F.sum("k").cast("long").alias("sampled_trips"), F.sum("r").alias("_r"))
-    return out.select("condition", "sampled_trips", (F.col("_r").cast("double") / F.lit(fraction)).alias("est_revenue"))
+    out = joined.groupBy("condition").agg(
+        F.sum("k").cast("long").alias("sampled_trips"), F.sum("r").alias("_r"), F.try_divide(F.sum("n_all"), F.sum("n_drawn")).alias("_scale"))
+    return out.select("condition", "sampled_trips", (F.col("_r").cast("double") * F.col("_scale")).alias("est_revenue"))
 

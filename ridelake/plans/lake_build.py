@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ from ridelake.plans import audits as AU
 from ridelake.plans import model as M
 from ridelake.sources import lake as L
 
+# Beside the lake tables: which refreshes staged new month folders, and which of those are in place.
+SWAP_LOG = "refresh_log"
+SWAP_LOG_SCHEMA = "staged string, state string"
+
 
 def build_lake(sources: dict[str, DataFrame], root: str) -> DataFrame:
     """Rebuild location, hvl, weather, datetime and trip under ``root``.
@@ -35,6 +40,7 @@ def build_lake(sources: dict[str, DataFrame], root: str) -> DataFrame:
     report = AU.source_quality_report(sources)
     Q.enforce(report)
     trips_raw = sources["trip"]
+    AU.enforce_trip_schema(trips_raw.sparkSession, trips_raw)
     tables = {
         "location": M.location_table(sources["location"], validate=False),
         "hvl": M.licence_table(sources["hvl"], validate=False),
@@ -43,7 +49,7 @@ def build_lake(sources: dict[str, DataFrame], root: str) -> DataFrame:
         "trip": M.fact_trip_table(trips_raw, validate=False),
     }
     for name, df in tables.items():
-        L.write_table(df, root, name)
+        _replace_trips(df, root) if name == "trip" else L.write_table(df, root, name)
     spark = trips_raw.sparkSession
     counts = [
         L.read_table(spark, root, name).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
@@ -57,7 +63,8 @@ def build_lake(sources: dict[str, DataFrame], root: str) -> DataFrame:
 def write_fact(raw: DataFrame, root: str) -> DataFrame:
     """Validate raw trips, write the trip table in year/month folders and read it back."""
     M.validate_trips(raw)
-    L.write_table(M.fact_trip_table(raw, validate=False), root, "trip")
+    AU.enforce_trip_schema(raw.sparkSession, raw)
+    _replace_trips(M.fact_trip_table(raw, validate=False), root)
     return L.read_table(raw.sparkSession, root, "trip").select(*S.FACT_COLUMNS)
 
 
@@ -67,18 +74,55 @@ def write_dimension(df: DataFrame, root: str, name: str) -> DataFrame:
     return L.read_table(df.sparkSession, root, name)
 
 
+def write_weather_rejects(obs: DataFrame, root: str) -> DataFrame:
+    """Set aside the observations that the weather table leaves out, with the reason, and read them back."""
+    path = f"{root.rstrip('/')}/weather_rejects"
+    M.weather_rejects(obs).write.mode("overwrite").parquet(path)
+    return obs.sparkSession.read.parquet(path)
+
+
+def write_weather(obs: DataFrame, root: str) -> DataFrame:
+    """Validate the observations, write the weather table and its rejects, and read the table back."""
+    weather = M.weather_table(obs)
+    write_weather_rejects(obs, root)
+    return write_dimension(weather, root, "weather")
+
+
 # ---------------------------------------------------------------------------
 # Monthly refresh
 # ---------------------------------------------------------------------------
 
 
-def _stored_or_empty(spark: SparkSession, root: str) -> DataFrame | None:
+def _log_swap(spark: SparkSession, root: str, staged: str, state: str) -> None:
+    entry = spark.createDataFrame([(staged, state)], SWAP_LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{SWAP_LOG}")
+
+
+def _open_swaps(spark: SparkSession, root: str) -> list[str]:
+    """Staged folders whose months may not all have reached the trip table (one at most, after a stop)."""
     try:
-        return L.read_table(spark, root, "trip")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
+        log = spark.read.schema(SWAP_LOG_SCHEMA).json(f"{root.rstrip('/')}/{SWAP_LOG}")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return []
         raise
+    states = log.groupBy("staged").agg(F.bool_or(F.col("state") == "done").alias("done"))
+    return [r.staged for r in states.where("not done").collect()]
+
+
+def _swap_months(spark: SparkSession, root: str, staged: str) -> None:
+    """Replace the month folders that ``staged`` holds; repeating it gives the same table."""
+    spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *S.TRIP_PARTITION_COLUMNS
+    ).parquet(L.table_dir(root, "trip"))
+    _log_swap(spark, root, staged, "done")
+
+
+def _replace_trips(fact: DataFrame, root: str) -> None:
+    """Write the whole trip table; a refresh that stopped before is void then."""
+    for staged in _open_swaps(fact.sparkSession, root):
+        _log_swap(fact.sparkSession, root, staged, "done")
+    L.write_table(fact, root, "trip")
 
 
 def monthly_refresh(raw: DataFrame, release: str, root: str) -> DataFrame:
@@ -89,8 +133,10 @@ def monthly_refresh(raw: DataFrame, release: str, root: str) -> DataFrame:
     are numbered from the stored maximum + 1 in fact order. Only the month
     folders that gain rows are rewritten: their stored rows plus the new ones
     are staged in a fresh folder first (a table cannot be overwritten while it
-    is being read), then swapped in with dynamic partition overwrite. Loading
-    the same release again adds nothing. Returns rows per (year, month).
+    is being read), then swapped in with dynamic partition overwrite. A log
+    beside the tables names the staged folder until the swap is complete; the
+    next refresh finishes a swap that was stopped. Loading the same release
+    again adds nothing. Returns rows per (year, month).
 
     The release is de-duplicated and compared with the stored months once; the
     resulting new rows are checkpointed in the shared checkpoint folder, so
@@ -99,9 +145,12 @@ def monthly_refresh(raw: DataFrame, release: str, root: str) -> DataFrame:
     spark = raw.sparkSession
     batch = raw.where(F.col("release_month") == F.lit(release))
     M.validate_trips(batch)
+    AU.enforce_trip_schema(spark, batch)
+    for staged in _open_swaps(spark, root):
+        _swap_months(spark, root, staged)
     keyed = M.with_trip_keys(M.distinct_trips(batch), keep_raw_base=True)
     value_cols = S.TRIP_SOURCE_COLUMNS + ["weather"]
-    stored = _stored_or_empty(spark, root)
+    stored = L.stored_table(spark, root, "trip")
     if stored is not None:
         # Request months of the release, read off one column of its raw rows:
         # a bounded list (one entry per calendar month) that prunes the stored folders.
@@ -131,17 +180,13 @@ def monthly_refresh(raw: DataFrame, release: str, root: str) -> DataFrame:
     numbered = dense_ids(fresh, M.trip_order_columns(), "trip_id").withColumn(
         "trip_id", F.col("trip_id") + F.lit(start)
     ).select(*S.FACT_COLUMNS)
-    if touched is None:
-        L.write_table(numbered, root, "trip")
-    else:
+    if touched is not None:
         gained = fresh.select("year", "month").distinct()
-        keep = touched.join(gained, ["year", "month"], "left_semi").select(*S.FACT_COLUMNS)
-        staging = L.fresh_dir(spark, "refresh-staging")
-        keep.unionByName(numbered).write.mode("overwrite").partitionBy(*S.TRIP_PARTITION_COLUMNS).parquet(staging)
-        staged = spark.read.parquet(staging)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            *S.TRIP_PARTITION_COLUMNS
-        ).parquet(L.table_dir(root, "trip"))
+        numbered = touched.join(gained, ["year", "month"], "left_semi").select(*S.FACT_COLUMNS).unionByName(numbered)
+    staged = L.fresh_dir(spark, "refresh-staging")
+    numbered.write.partitionBy(*S.TRIP_PARTITION_COLUMNS).parquet(staged)
+    _log_swap(spark, root, staged, "staged")
+    _swap_months(spark, root, staged)
     return month_counts(spark, root)
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A lake table, or None when ``root`` does not hold it."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_trip_months(spark: SparkSession, root: str, from_month: str, to_month: str) -> DataFrame:
     """Stored trips whose request (year, month) lies in [from_month, to_month] (yyyy-MM).
 

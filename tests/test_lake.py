@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake import jobs as J
 from ridelake import schemas as S
 from ridelake.operators.quality import DataQualityError
 from ridelake.plans import lake_build as LB
 from ridelake.plans import model as M
 from ridelake.sources import lake as L
+from ridelake.sources import raw as R
 from rows import obs, trip, trips_df, weather_df
 
 
@@ -92,6 +95,52 @@ def test_monthly_refresh_is_repeatable_and_keeps_ids(spark, root):
     assert sorted(stored) == list(range(1, len(stored) + 1))
 
 
+def test_refresh_finishes_a_swap_that_was_stopped(spark, root, monkeypatch):
+    raw = trips_df(spark, _trip_rows())
+    LB.monthly_refresh(raw, "2023-01", root)
+    before = {r.trip_id: r.request_datetime for r in L.read_table(spark, root, "trip").collect()}
+
+    def stop_after_delete(spark, root, staged):
+        shutil.rmtree(os.path.join(root, "trip", "year=2023", "month=1"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(LB, "_swap_months", stop_after_delete)
+        with pytest.raises(KeyboardInterrupt):
+            LB.monthly_refresh(raw.where("release_month = '2023-01'").union(
+                trips_df(spark, [trip(datetime(2023, 1, 9, 9, 9))])), "2023-01", root)
+    LB.monthly_refresh(raw, "2023-01", root)
+    after = {r.trip_id: r.request_datetime for r in L.read_table(spark, root, "trip").where("month = 1").collect()}
+    assert datetime(2023, 1, 9, 9, 9) in after.values()
+    assert all(after[k] == v for k, v in before.items() if v.month == 1)
+
+
+def test_loads_refuse_a_wrongly_typed_source(spark, root):
+    raw = trips_df(spark, _trip_rows()).withColumn("trip_miles", F.col("trip_miles").cast("string"))
+    for load in (lambda: LB.write_fact(raw, root), lambda: LB.monthly_refresh(raw, "2023-01", root)):
+        with pytest.raises(DataQualityError, match="trip_miles"):
+            load()
+    assert not os.path.exists(os.path.join(root, "trip"))
+
+
+def test_analyses_read_a_stored_lake(spark, sf001, root):
+    LB.build_lake({"trip": R.read_trips(spark, sf001), "weather": R.read_weather(spark, sf001),
+                   "location": R.read_zones(spark, sf001), "hvl": R.read_bases(spark, sf001)}, root)
+    for job in (J.trips_by_weekday, J.trips_by_condition, J.top_pickup_zones, J.revenue_by_affiliation):
+        assert job(spark, root).collect() == job(spark, sf001).collect()
+    plan = J.trips_by_weekday(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<pickup_datetime:timestamp_ntz>" in plan
+
+
+def test_dimension_jobs_write_their_tables(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(L, "fresh_dir", lambda spark, label: str(tmp_path))
+    for _ in range(2):
+        weather, location = J.dim_weather(spark, sf001), J.dim_location(spark, sf001)
+    assert L.read_table(spark, str(tmp_path), "weather").count() == weather.count() > 0
+    assert L.read_table(spark, str(tmp_path), "location").count() == location.count() > 0
+    assert spark.read.parquet(str(tmp_path / "weather_rejects")).count() == M.weather_rejects(R.read_weather(spark, sf001)).count()
+
+
 def test_refresh_refuses_a_bad_release(spark, root):
     raw = trips_df(spark, [trip(datetime(2023, 1, 5), licence=None)])
     with pytest.raises(DataQualityError):
