@@ -24,9 +24,9 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones, and one of each repeated row."""
-    groups = ngram_join.similar_groups(docs)
-    kept = groups.where("component_id <=> doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    docs = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    groups = ngram_join.similar_groups(docs).groupBy(F.col("doc_id").alias("gone_id")).agg(F.bool_or(F.expr("component_id <=> doc_id")).alias("stays"))
+    gone = checked_broadcast(reliable_checkpoint(groups.where("not stays").select("gone_id")))
+    docs = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
     # Rows repeat rarely, so only those that do are brought together.
     repeated = docs.groupBy(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = checked_broadcast(reliable_checkpoint(repeated))
