@@ -1,27 +1,28 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are compared by SimHash: lines whose hashes differ in few bits agree in
-some of its blocks, so joining on pairs of blocks finds them all. Candidates are
-verified by edit similarity, and each connected group keeps one occurrence.
+An edit of one word alters at most two word pairs, so two similar lines share one
+of their rarest pairs as soon as each brings two more than the allowed edits can
+alter. Joining on these pairs finds all similar lines, whatever their length.
+Candidates are verified by edit similarity, and each connected group keeps one
+occurrence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm import cell_counts
 from ridelake.llm import hashed_text as H
 from ridelake.llm.components import link_buckets
 from ridelake.operators.relational import checked_broadcast, reliable_checkpoint
 
-# With five blocks and three differing bits, at least two blocks agree.
-MOST_BITS = 3
-_BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+# Counters that tell common word pairs from rare ones; their number changes the work, not the result.
+CELLS = 1 << 20
 # Up to this size, the rows of a bucket are compared at once; larger buckets are kept whole.
 _SMALL_BUCKET = 32
 
@@ -31,21 +32,24 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A line is normalised to its words in lower case (ASCII white space and case).
     Lines of fewer than ``least_words`` words always stay. Two lines link when
-    their SimHashes differ in at most three bits and an edit of at most
-    ``100 - percent`` percent of the longer one's words makes them equal. Of each connected group the
+    an edit of at most ``100 - percent`` percent of the longer one's words makes
+    them equal; all such lines are found if ``percent`` is 50 or more. Of each connected group the
     occurrence with the smallest id, then place, stays, NULL ids last; the
     others go. NULL texts stay NULL with no lines. Repeated rows (same id and
     text) count as one and get the same result.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     kind = dict(docs.dtypes)["id"]
-    lines = reliable_checkpoint(docs.mapInArrow(_line_hashes(least_words), f"id {kind}, row long, place int, key long, simhash long, size int"))
+    lines = reliable_checkpoint(docs.mapInArrow(_line_hashes(least_words), f"id {kind}, row long, place int, key long"))
     place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "place")
     distinct = reliable_checkpoint(lines.groupBy("key").agg(
-        F.first("simhash").alias("simhash"), F.first("size").alias("size"), F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
+        F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
 
-    rows = distinct.select("key", "simhash", "size").mapInArrow(_block_keys, "bucket long, id long, size int, simhash long")
-    close = reliable_checkpoint(rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_close_only, rows.schema))
+    common = cell_counts.total(docs.select("text").mapInArrow(_pair_counts(least_words), cell_counts.SCHEMA), CELLS)
+    common = docs.sparkSession.sparkContext.broadcast(common)
+    rows = docs.select("text").mapInArrow(_rare_pairs(least_words, 100 - percent, common), "bucket long, id long, size int, parity long")
+    close = rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_close_only(100 - percent), rows.schema)
+    close = reliable_checkpoint(close)
     needed = close.select(F.col("id").alias("key")).distinct().join(distinct.select("key", "first"), "key").select("key", F.col("first.row").alias("row"))
     needed = reliable_checkpoint(needed)
     sources = docs.join(checked_broadcast(needed.select("row").distinct()), "row").select("text")
@@ -53,7 +57,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = reliable_checkpoint(texts.dropDuplicates(["key"]))
 
     def may_link(x: str, y: str) -> F.Column:
-        return F.bit_count(F.col(f"{x}.simhash").bitwiseXOR(F.col(f"{y}.simhash"))) <= MOST_BITS
+        edits = f"floor(greatest({x}.size, {y}.size) * {100 - percent} / 100)"
+        return F.expr(f"abs({x}.size - {y}.size) <= {edits} and bit_count({x}.parity ^ {y}.parity) <= 2 * {edits}")
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a").join(
@@ -97,31 +102,68 @@ def _lines(text: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
     return hashes, owner[use], place[use], begins[use], sizes[use], keys
 
 
-def simhashes(hashes: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each run of hashes, the bits that most of them have."""
-    out = np.zeros(len(begins), np.uint64)
-    for a in range(0, len(begins), 256):
-        first, stop = begins[a], begins[min(a + 256, len(begins)) - 1] + sizes[min(a + 256, len(begins)) - 1]
-        bits = np.unpackbits(hashes[first:stop].view(np.uint8).reshape(-1, 8), axis=1)
-        sums = np.r_[np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)]
-        at, n = begins[a : a + 256] - first, sizes[a : a + 256]
-        out[a : a + 256] = np.packbits(2 * (sums[at + n] - sums[at]) > n[:, None], axis=1).view(np.uint64).ravel()
-    return out
-
-
 def _line_hashes(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in H.all_chunks(batches, "text"):
-            hashes, owner, place, begins, sizes, keys = _lines(chunk.column("text"), least_words)
+            _, owner, place, _, _, keys = _lines(chunk.column("text"), least_words)
             take = pa.array(owner)
-            # Word pairs tell lines apart that share only their most common words.
-            last = np.zeros(hashes.size, bool)
-            last[begins + sizes - 1] = True
-            pairs = H.mix(hashes * np.uint64(3) + np.where(last, np.uint64(0), np.roll(hashes, -1)))
-            yield pa.RecordBatch.from_arrays(
-                [chunk.column("id").take(take), chunk.column("row").take(take), pa.array(place, pa.int32()), pa.array(keys),
-                 pa.array(simhashes(pairs, begins, sizes).view(np.int64)), pa.array(sizes, pa.int32())],
-                names=["id", "row", "place", "key", "simhash", "size"])
+            yield pa.RecordBatch.from_arrays([chunk.column("id").take(take), chunk.column("row").take(take), pa.array(place, pa.int32()), pa.array(keys)],
+                                             names=["id", "row", "place", "key"])
+
+    return run
+
+
+def _word_pairs(text: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
+    """Of each different line: word hashes, word pairs (the last word pairs with the end), line number of both, number of words and key."""
+    hashes, _, _, begins, sizes, keys = _lines(text, least_words)
+    keys, first = np.unique(keys, return_index=True)
+    begins, sizes = begins[first], sizes[first]
+    line = np.repeat(np.arange(keys.size), sizes)
+    ends = np.cumsum(sizes)
+    at = np.arange(line.size) + np.repeat(begins - ends + sizes, sizes)
+    own = hashes[at]
+    after = np.roll(own, -1)
+    after[ends - 1] = 0
+    return own, H.mix(own * np.uint64(3) + after), line, sizes, keys
+
+
+def _pair_counts(least_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for chunk in H.all_chunks(batches, "text"):
+            pairs = _word_pairs(chunk.column("text"), least_words)[1]
+            total += np.bincount((pairs % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        yield cell_counts.packed(total)
+
+    return run
+
+
+def _rare_pairs(least_words: int, edited: int, common):
+    """A row for each of a line's rarest word pairs, as many as similar lines need to have one in common.
+
+    ``parity`` has a bit for the words of each of 64 kinds that occur an odd number of times; an edit flips two at most.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in H.all_chunks(batches, "text"):
+            own, pairs, line, sizes, keys = _word_pairs(chunk.column("text"), least_words)
+            odd = np.bincount(line * 64 + (own >> np.uint64(58)).astype(np.int64), minlength=64 * keys.size).reshape(-1, 64) % 2
+            parity = np.packbits(odd.astype(bool), axis=1).view(np.int64).ravel()
+            # The second occurrence of a pair in a line counts as another pair, and so on.
+            order = np.lexsort((pairs, line))
+            pairs = pairs[order]
+            new = np.flatnonzero(np.r_[True, (pairs[1:] != pairs[:-1]) | (line[1:] != line[:-1])][: pairs.size])
+            again = np.arange(pairs.size) - np.repeat(new, np.diff(np.r_[new, pairs.size]))
+            count = common.value[(pairs % np.uint64(CELLS)).astype(np.int64)]
+            pairs = H.mix(pairs + again.astype(np.uint64))
+            order = np.lexsort((pairs, count, line))
+            rank = np.arange(line.size) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            # The longer of two lines may allow one edit more, which then adds a word and alters one pair of the shorter.
+            most = np.where((sizes + 1) * edited >= 100, 2 * (sizes * edited // 100) + 2, 0)
+            use = rank < most[line]
+            line, pairs = line[use], pairs[order][use]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(keys[line]), pa.array(sizes[line], pa.int32()), pa.array(parity[line])],
+                                             names=["bucket", "id", "size", "parity"])
 
     return run
 
@@ -139,45 +181,41 @@ def _line_texts(least_words: int):
     return run
 
 
-def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each pair of blocks of each SimHash."""
-    for batch in batches:
-        simhash = batch.column("simhash").to_numpy().view(np.uint64)
-        blocks = [(simhash >> np.uint64(at)) & np.uint64((1 << width) - 1) for at, width in _BLOCKS]
-        for number, (i, j) in enumerate(combinations(range(len(blocks)), 2)):
-            bucket = H.mix((np.uint64(number) << np.uint64(32)) | (blocks[i] << np.uint64(13)) | blocks[j]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket), batch.column("key"), batch.column("size"), batch.column("simhash")],
-                                             names=["bucket", "id", "size", "simhash"])
-
-
-def _close_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by bucket, drop those with no close SimHash in their bucket. Buckets too large to tell stay whole."""
-    held, large = None, None
-    for batch in batches:
-        table = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-        if not table.num_rows:
-            continue
-        bucket, simhash = table.column("bucket").to_numpy(), table.column("simhash").to_numpy().view(np.uint64)
-        keep = np.zeros(table.num_rows, bool) if large is None else bucket == large
-        for lag in range(1, min(_SMALL_BUCKET, table.num_rows)):
-            same = bucket[lag:] == bucket[:-lag]
-            if not same.any():
-                break
-            near = same & (np.bitwise_count(simhash[lag:] ^ simhash[:-lag]) <= MOST_BITS)
-            if lag == _SMALL_BUCKET - 1:
-                near = same
-            keep[lag:] |= near
-            keep[:-lag] |= near
-        # The last rows may have close ones in the next batch, so they are decided there or kept.
-        last = int(np.searchsorted(bucket, bucket[-1]))
-        if table.num_rows - last < _SMALL_BUCKET:
-            held = table.slice(last)
-            keep[last:] = bucket[-1] == large
-            if keep[-1]:
-                held = None
-            yield table.filter(pa.array(keep))
-        else:
-            keep[last:], large, held = True, bucket[-1], None
+def _close_only(edited: int):
+    """Of rows sorted by bucket and id, keep each once, and drop those that no other row in their bucket can be similar to.
+
+    Buckets too large to tell stay whole.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, large, last_id = None, None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            bucket, ids = batch.column("bucket").to_numpy(), batch.column("id").to_numpy()
+            new = np.r_[(bucket[0], ids[0]) != last_id, (bucket[1:] != bucket[:-1]) | (ids[1:] != ids[:-1])]
+            last_id, batch = (bucket[-1], ids[-1]), batch.filter(pa.array(new))
+            table = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            if not batch.num_rows:
+                continue
+            bucket, parity, size = (table.column(c).to_numpy() for c in ("bucket", "parity", "size"))
+            keep = np.zeros(table.num_rows, bool) if large is None else bucket == large
+            for lag in range(1, min(_SMALL_BUCKET, table.num_rows)):
+                at = np.flatnonzero(bucket[lag:] == bucket[:-lag])
+                if not at.size:
+                    break
+                if lag < _SMALL_BUCKET - 1:
+                    edits = np.maximum(size[at], size[at + lag]).astype(np.int64) * edited // 100
+                    at = at[(np.abs(size[at] - size[at + lag]) <= edits) & (np.bitwise_count((parity[at] ^ parity[at + lag]).view(np.uint64)) <= 2 * edits)]
+                keep[at] = keep[at + lag] = True
+            # The last rows may have close ones in the next batch, so they are decided there or kept.
+            last = int(np.searchsorted(bucket, bucket[-1]))
+            if bucket[-1] == large or table.num_rows - last >= _SMALL_BUCKET:
+                keep[last:], large, held = True, bucket[-1], None
+            else:
+                keep[last:], held = False, table.slice(last)
             yield table.filter(pa.array(keep))
-    if held is not None and held.num_rows > 1:
-        yield held
+        if held is not None and held.num_rows > 1:
+            yield held
+
+    return run

@@ -65,13 +65,44 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
          (5, None), (6, ""), (7, f"{common}\n{common}")], "doc_id long, text string")
     rows = {r["doc_id"]: r for r in drop_repeated_lines(docs).collect()}
     assert rows[1]["text"] == f"{common}\nfirst own line of text\n\nshort one" and rows[1]["n_lines"] == 4
-    assert rows[2]["text"] == "second own line of text\nshort one" and rows[2]["n_removed"] == 1
+    # One of five words differs from the first document's own line, which is just similar enough.
+    assert rows[2]["text"] == "short one" and rows[2]["n_removed"] == 2
     assert rows[3]["text"] == near and rows[4]["text"] == ""
     assert rows[5]["text"] is None and rows[5]["n_lines"] == 0 and rows[6]["text"] == ""
     assert rows[7]["text"] == "" and rows[7]["n_removed"] == 2
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def word_edits(x: list[str], y: list[str]) -> int:
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+def test_similar_lines_of_every_length_match_all_pairs(spark):
+    draw = random.Random(7)
+    words = [f"{a}{b}" for a in "bdfgklmnprst" for b in "aeiou"]  # made-up words for the test
+    lines: list[list[str]] = []
+    for size in range(4, 41):
+        line = [draw.choice(words) for _ in range(size)]
+        lines.append(line)
+        for most in (size // 5, size // 5 + 1):
+            copy = list(line)
+            for _ in range(most):
+                at = draw.randrange(len(copy))
+                copy[at : at + draw.randint(0, 1)] = draw.choice([[], [draw.choice(words)]])
+            lines.append(copy)
+    links = [(i, j) for j, y in enumerate(lines) for i, x in enumerate(lines[:j])
+             if abs(len(x) - len(y)) <= 10 and 5 * word_edits(x, y) <= max(len(x), len(y))]
+    assert len(links) > 30
+    low = groups_of(len(lines), links)
+    rows = drop_repeated_lines(spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in rows if r["n_removed"]} == {i for i, first in enumerate(low) if i != first}
+
+
 def test_linked_vectors_match_all_pairs(spark):
     random_ = np.random.default_rng(2)
     base = random_.normal(size=(300, 16))
