@@ -43,7 +43,8 @@ def free_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sample documents so that small languages get a larger share of the tokens."""
     mixture = mixing.fit_mixture(docs, docs.select("text", "lang"), domain_col="lang")
-    return mixing.mix_documents(docs, mixture).where("sampled").select(*docs.columns)
+    mixed = mixing.mix_documents(docs, mixture).where("sampled")
+    return mixed.select(*docs.columns, F.explode(F.expr("sequence(1, copies)")).alias("copy")).select(*docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

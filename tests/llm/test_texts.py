@@ -93,6 +93,17 @@ def test_mixture_meets_its_targets(spark):
     assert all(r["rate"] == 1 for r in mix_documents(docs, fit_mixture(docs, docs.limit(0))).collect())
 
 
+def test_a_scarce_domain_leaves_the_others_whole(spark):
+    rows = spoken_rows(random.Random(8), 300)
+    rare = [(900, spoken(random.Random(9), "zu ko mi pa", 20), "dd")]
+    docs = spark.createDataFrame([*rows, *rare], "doc_id long, text string, domain string")
+    mixed = mix_documents(docs, fit_mixture(docs, docs)).collect()
+    have = sum(r["n_tokens"] for r in mixed)
+    assert abs(sum(r["n_tokens"] * r["copies"] for r in mixed) / have - 1) < 0.1
+    assert all(r["copies"] in (int(r["rate"]), int(r["rate"]) + 1) and r["sampled"] == (r["copies"] > 0) for r in mixed)
+    assert next(r["copies"] for r in mixed if r["doc_id"] == 900) > 1
+
+
 def least_capacity(sizes: list[int], shards: int) -> int:
     def fits(capacity: int) -> bool:
         used, left = 1, capacity
