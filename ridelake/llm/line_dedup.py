@@ -27,11 +27,12 @@ CELLS = 1 << 20
 _SMALL_BUCKET = 32
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 3, percent: int = 80) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: id, ``text`` without repeated lines, ``n_lines`` and ``n_removed``.
 
     A line is normalised to its words in lower case (ASCII white space and case).
-    Lines of fewer than ``least_words`` words always stay. Two lines link when
+    Lines without words always stay. Lines of equal words link, however short;
+    text without white space, as in Chinese, is one word. Two other lines link when
     an edit of at most ``100 - percent`` percent of the longer one's words makes
     them equal; all such lines are found if ``percent`` is 50 or more. Of each connected group the
     occurrence with the smallest id, then place, stays, NULL ids last; the
@@ -40,20 +41,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     kind = dict(docs.dtypes)["id"]
-    lines = reliable_checkpoint(docs.mapInArrow(_line_hashes(least_words), f"id {kind}, row long, place int, key long"))
+    lines = reliable_checkpoint(docs.mapInArrow(_line_hashes, f"id {kind}, row long, place int, key long"))
     place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "place")
     distinct = reliable_checkpoint(lines.groupBy("key").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
 
-    common = cell_counts.total(docs.select("text").mapInArrow(_pair_counts(least_words), cell_counts.SCHEMA), CELLS)
+    common = cell_counts.total(docs.select("text").mapInArrow(_pair_counts, cell_counts.SCHEMA), CELLS)
     common = docs.sparkSession.sparkContext.broadcast(common)
-    rows = docs.select("text").mapInArrow(_rare_pairs(least_words, 100 - percent, common), "bucket long, id long, size int, parity long")
+    rows = docs.select("text").mapInArrow(_rare_pairs(100 - percent, common), "bucket long, id long, size int, parity long")
     close = rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_close_only(100 - percent), rows.schema)
     close = reliable_checkpoint(close)
     needed = close.select(F.col("id").alias("key")).distinct().join(distinct.select("key", "first"), "key").select("key", F.col("first.row").alias("row"))
     needed = reliable_checkpoint(needed)
     sources = docs.join(checked_broadcast(needed.select("row").distinct()), "row").select("text")
-    texts = sources.mapInArrow(_line_texts(least_words), "key long, line string").join(checked_broadcast(needed.select("key")), "key")
+    texts = sources.mapInArrow(_line_texts, "key long, line string").join(checked_broadcast(needed.select("key")), "key")
     texts = reliable_checkpoint(texts.dropDuplicates(["key"]))
 
     def may_link(x: str, y: str) -> F.Column:
@@ -82,8 +83,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                       F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"))
 
 
-def _lines(text: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
-    """Hashes of the words of all lines, and of each line with enough words: its text, place, first word, number of words and key."""
+def _lines(text: pa.Array) -> tuple[np.ndarray, ...]:
+    """Hashes of the words of all lines, and of each line with words: its text, place, first word, number of words and key."""
     data, offsets = H.flat(text)
     feeds = np.flatnonzero(data == 10)
     starts = np.r_[offsets[:-1], feeds + 1]
@@ -94,7 +95,7 @@ def _lines(text: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
     hashes, line, _, _ = H.words(data, np.r_[starts, data.size], H.SPACED)
     sizes = np.bincount(line, minlength=len(starts))
     begins = np.cumsum(sizes) - sizes
-    use = np.flatnonzero(sizes >= max(1, least_words))
+    use = np.flatnonzero(sizes)
     at = np.arange(hashes.size) - np.repeat(begins, sizes)
     powers = np.multiply.accumulate(np.full(int(sizes.max(initial=0)) + 1, np.uint64(0x9E3779B97F4A7C15)))
     sums = np.r_[np.uint64(0), np.cumsum(hashes * powers[at], dtype=np.uint64)]
@@ -102,20 +103,17 @@ def _lines(text: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
     return hashes, owner[use], place[use], begins[use], sizes[use], keys
 
 
-def _line_hashes(least_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in H.all_chunks(batches, "text"):
-            _, owner, place, _, _, keys = _lines(chunk.column("text"), least_words)
-            take = pa.array(owner)
-            yield pa.RecordBatch.from_arrays([chunk.column("id").take(take), chunk.column("row").take(take), pa.array(place, pa.int32()), pa.array(keys)],
-                                             names=["id", "row", "place", "key"])
-
-    return run
+def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in H.all_chunks(batches, "text"):
+        _, owner, place, _, _, keys = _lines(chunk.column("text"))
+        take = pa.array(owner)
+        yield pa.RecordBatch.from_arrays([chunk.column("id").take(take), chunk.column("row").take(take), pa.array(place, pa.int32()), pa.array(keys)],
+                                         names=["id", "row", "place", "key"])
 
 
-def _word_pairs(text: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
+def _word_pairs(text: pa.Array) -> tuple[np.ndarray, ...]:
     """Of each different line: word hashes, word pairs (the last word pairs with the end), line number of both, number of words and key."""
-    hashes, _, _, begins, sizes, keys = _lines(text, least_words)
+    hashes, _, _, begins, sizes, keys = _lines(text)
     keys, first = np.unique(keys, return_index=True)
     begins, sizes = begins[first], sizes[first]
     line = np.repeat(np.arange(keys.size), sizes)
@@ -127,18 +125,15 @@ def _word_pairs(text: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
     return own, H.mix(own * np.uint64(3) + after), line, sizes, keys
 
 
-def _pair_counts(least_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
-        for chunk in H.all_chunks(batches, "text"):
-            pairs = _word_pairs(chunk.column("text"), least_words)[1]
-            total += np.bincount((pairs % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        yield cell_counts.packed(total)
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(CELLS, np.int64)
+    for chunk in H.all_chunks(batches, "text"):
+        pairs = _word_pairs(chunk.column("text"))[1]
+        total += np.bincount((pairs % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+    yield cell_counts.packed(total)
 
-    return run
 
-
-def _rare_pairs(least_words: int, edited: int, common):
+def _rare_pairs(edited: int, common):
     """A row for each of a line's rarest word pairs, as many as similar lines need to have one in common.
 
     ``parity`` has a bit for the words of each of 64 kinds that occur an odd number of times; an edit flips two at most.
@@ -146,7 +141,7 @@ def _rare_pairs(least_words: int, edited: int, common):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in H.all_chunks(batches, "text"):
-            own, pairs, line, sizes, keys = _word_pairs(chunk.column("text"), least_words)
+            own, pairs, line, sizes, keys = _word_pairs(chunk.column("text"))
             odd = np.bincount(line * 64 + (own >> np.uint64(58)).astype(np.int64), minlength=64 * keys.size).reshape(-1, 64) % 2
             parity = np.packbits(odd.astype(bool), axis=1).view(np.int64).ravel()
             # The second occurrence of a pair in a line counts as another pair, and so on.
@@ -168,17 +163,13 @@ def _rare_pairs(least_words: int, edited: int, common):
     return run
 
 
-def _line_texts(least_words: int):
+def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Emit each line with a single character for each word, so that editing characters means editing words."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in H.all_chunks(batches, "text"):
-            hashes, _, _, begins, sizes, keys = _lines(chunk.column("text"), least_words)
-            letters = (hashes % np.uint64(1 << 20)).astype("<u4") + np.uint32(0x10000)
-            texts = [letters[a : a + n].tobytes().decode("utf-32-le") for a, n in zip(begins.tolist(), sizes.tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(texts, pa.string())], names=["key", "line"])
-
-    return run
+    for chunk in H.all_chunks(batches, "text"):
+        hashes, _, _, begins, sizes, keys = _lines(chunk.column("text"))
+        letters = (hashes % np.uint64(1 << 20)).astype("<u4") + np.uint32(0x10000)
+        texts = [letters[a : a + n].tobytes().decode("utf-32-le") for a, n in zip(begins.tolist(), sizes.tolist())]
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(texts, pa.string())], names=["key", "line"])
 
 
 def _close_only(edited: int):

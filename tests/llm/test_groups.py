@@ -61,12 +61,12 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     common = "this notice stands at the head of every single page of the site"
     near = " ".join(f"word{i}" for i in range(200))
     docs = spark.createDataFrame(
-        [(1, f"{common}\nfirst own line of text\n\nshort one"), (2, f"second own line of text\n{common.upper()}\nshort one"), (3, near), (4, near.replace("word77 ", "other ")),
+        [(1, f"{common}\nfirst own line of text\n\nshort one\n没有空格的一行文字"), (2, f"second own line of text\n{common.upper()}\nShort one\nonly here\n没有空格的一行文字"), (3, near), (4, near.replace("word77 ", "other ")),
          (5, None), (6, ""), (7, f"{common}\n{common}")], "doc_id long, text string")
     rows = {r["doc_id"]: r for r in drop_repeated_lines(docs).collect()}
-    assert rows[1]["text"] == f"{common}\nfirst own line of text\n\nshort one" and rows[1]["n_lines"] == 4
+    assert rows[1]["text"] == f"{common}\nfirst own line of text\n\nshort one\n没有空格的一行文字" and rows[1]["n_lines"] == 5
     # One of five words differs from the first document's own line, which is just similar enough.
-    assert rows[2]["text"] == "short one" and rows[2]["n_removed"] == 2
+    assert rows[2]["text"] == "only here" and rows[2]["n_removed"] == 4
     assert rows[3]["text"] == near and rows[4]["text"] == ""
     assert rows[5]["text"] is None and rows[5]["n_lines"] == 0 and rows[6]["text"] == ""
     assert rows[7]["text"] == "" and rows[7]["n_removed"] == 2
