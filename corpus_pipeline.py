@@ -2,7 +2,7 @@
 
 The stages keep documents in a known language, one of each group of similar
 documents, those free of benchmark passages and a sample with a wanted mix of
-languages; the last one deals the rest into shards.
+sources; the last one deals the rest into shards.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm import decontaminate, language_id, mixing, ngram_join, sharding
+from ridelake.llm.queries import SOURCE_SHARES
 from ridelake.operators.relational import checked_broadcast, checkpoint_dir, reliable_checkpoint
 
 
@@ -40,10 +41,10 @@ def free_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return marked.where(~decontaminate.is_contaminated()).select(*docs.columns)
 
 
-def mixed_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Sample documents so that small languages get a larger share of the tokens."""
-    mixture = mixing.fit_mixture(docs, docs.select("text", "lang"), domain_col="lang")
-    mixed = mixing.mix_documents(docs, mixture).where("sampled")
+def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Sample and repeat documents so that the sources get their target shares of the tokens."""
+    mixture = mixing.fit_mixture(docs, docs, SOURCE_SHARES, domain_col="source", known_col="source")
+    mixed = mixing.mix_documents(docs, mixture, known_col="source").where("sampled")
     return mixed.select(*docs.columns, F.explode(F.expr("sequence(1, copies)")).alias("copy")).select(*docs.columns)
 
 
@@ -56,7 +57,7 @@ STAGES = [
     ("language", known_language),
     ("similar documents", one_of_similar),
     ("benchmark", free_of_benchmark),
-    ("mixture", mixed_languages),
+    ("mixture", mixed_sources),
     ("shards", sharded),
 ]
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ridelake.llm import decontaminate, html_text, language_id, line_dedup, mixing, ngram_join, quality, sharding, vector_groups, warc
 from ridelake.operators.relational import checkpoint_dir, checked_broadcast
 
+# Wanted shares of tokens; sources without one split the rest in proportion to their size.
+SOURCE_SHARES = {"src0": 0.1}
+
 
 def held_out(id_col: str = "doc_id") -> Column:
     """A quarter of the documents, by a checksum of their id: never learned from, so they can test a model."""
@@ -71,11 +74,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
-def language_mixture(spark: SparkSession, root: str) -> DataFrame:
-    """Sampling rates that give small languages a larger share of the corpus' tokens."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    mixture = mixing.fit_mixture(docs, docs.select("text", "lang"), domain_col="lang")
-    return mixing.mix_documents(docs.select("doc_id", "text"), mixture).drop("text")
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Sampling rates that bring the sources to their target shares of the corpus' tokens."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "source")
+    mixture = mixing.fit_mixture(docs, docs, SOURCE_SHARES, domain_col="source", known_col="source")
+    return mixing.mix_documents(docs, mixture, known_col="source").drop("text", "source")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

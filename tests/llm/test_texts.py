@@ -10,6 +10,7 @@ from ridelake.llm.decontaminate import mark_contamination, without_spans
 from ridelake.llm.language_id import fit_languages, identify_languages
 from ridelake.llm.mixing import fit_mixture, mix_documents
 from ridelake.llm.quality import fit_quality, score_quality
+from ridelake.llm.queries import SOURCE_SHARES, source_mixture
 from ridelake.llm.sharding import assign_shards
 
 
@@ -104,6 +105,16 @@ def test_a_scarce_domain_leaves_the_others_whole(spark):
     assert next(r["copies"] for r in mixed if r["doc_id"] == 900) > 1
 
 
+def test_sources_reach_their_shares_whatever_their_texts(spark, tmp_path):
+    draw = random.Random(10)
+    rows = [(i, spoken(draw, LANGUAGES["aa"], 40), "src0" if i % 3 else f"src{i % 4 + 1}") for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = source_mixture(spark, str(tmp_path)).collect()
+    tokens = {s: sum(r["n_tokens"] * r["rate"] for r in mixed if r["domain"] == s) for s in {r["domain"] for r in mixed}}
+    assert len(tokens) == 5 and abs(tokens["src0"] / sum(tokens.values()) - SOURCE_SHARES["src0"]) < 0.01
+    assert {r["doc_id"]: r["domain"] for r in mixed} == {i: s for i, _, s in rows}
+
+
 def least_capacity(sizes: list[int], shards: int) -> int:
     def fits(capacity: int) -> bool:
         used, left = 1, capacity
