@@ -20,20 +20,22 @@ from pyspark.sql import functions as F
 from ridelake.operators.relational import checked_broadcast
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
-_NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMED = re.compile(r"(?:^|\s)(?:class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 # Elements whose content is not parsed as markup.
 _RAW = {"script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that never hold article text.
 _DROPPED = {"head", "script", "style", "title", "textarea", "iframe", "noembed", "noframes", "noscript", "template", "nav", "footer", "aside",
-            "form", "button", "select", "option", "menu", "dialog", "svg", "canvas", "object", "audio", "video", "math"}
-# Words in a class, id or role that mark such an element.
+            "form", "button", "select", "option", "menu", "dialog", "svg", "canvas", "object", "audio", "video", "annotation", "annotation-xml"}
+# Classes and roles that mark such an element.
 _MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie", "cookies", "consent", "notice",
           "notices", "newsletter", "subscribe", "popup", "modal", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs",
           "footer", "comment", "comments", "replies", "share", "sharing", "social", "related", "complementary", "contentinfo", "search"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
-           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+           "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mstyle", "mpadded", "mphantom", "menclose", "mfrac", "msqrt", "mroot",
+           "msub", "msup", "msubsup", "munder", "mover", "munderover", "mmultiscripts", "mtable", "mtr", "mtd"}
 _MAIN = {"article", "main"}
 # An open element of the first kind ends when one of the second starts.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -69,6 +71,7 @@ def read_page(html: str, template: frozenset = frozenset()) -> tuple[str, list[i
     # Open elements: tag, start in out, what it holds, whether it is dropped, whether an article lies in it.
     stack: list[list] = [["", 0, [], False, False]]
     found, articles, inside, at = [], [], 0, 0
+    doubtful: list[tuple[int, int]] = []  # dropped elements around an article, which stay if there is no other article
 
     def close() -> None:
         nonlocal inside
@@ -80,11 +83,11 @@ def read_page(html: str, template: frozenset = frozenset()) -> tuple[str, list[i
             if not inside and not dropped:
                 articles.append((start, len(out)))
                 holds_main = True
-        if dropped:
+        if dropped and holds_main:
+            doubtful.append((start, len(out)))
+        elif dropped:
             del out[start:]
             out.append(None)
-            holds_main = False
-            articles[:] = [x for x in articles if x[0] < start]
         if not inside and tag and not holds_main:
             digest = int.from_bytes(blake2b(b"\0".join([tag.encode(), *held]), digest_size=8).digest(), "little", signed=True)
             if held:
@@ -120,7 +123,7 @@ def read_page(html: str, template: frozenset = frozenset()) -> tuple[str, list[i
         if tag in _VOID:
             out.append(" " if tag in _INLINE else None)
             continue
-        marks = {w for m in _NAMED.finditer(token[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in token[3] else ()
+        marks = {w for m in _NAMED.finditer(token[3]) for w in (m[1] or m[2] or m[3] or "").lower().split()} if "=" in token[3] else ()
         dropped = tag in _DROPPED or tag == "header" and not inside or bool(marks) and tag not in ("html", "body", "article", "main") and not _MARKS.isdisjoint(marks)
         stack.append([tag, len(out), [], dropped, False])
         inside += tag in _MAIN
@@ -132,8 +135,9 @@ def read_page(html: str, template: frozenset = frozenset()) -> tuple[str, list[i
     while len(stack) > 1:
         close()
 
+    clear = [x for x in articles if not any(start <= x[0] < stop for start, stop in doubtful)]
     blocks: list[list[str]] = [[]]
-    for start, stop in articles or [(0, len(out))]:
+    for start, stop in clear or articles or [(0, len(out))]:
         blocks.append([])
         for piece in out[start:stop]:
             if piece is None:

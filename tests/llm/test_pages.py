@@ -51,6 +51,14 @@ def test_main_text_of_an_article():
     assert read_page("<div>" * 3000 + "deep")[0] == "deep"
 
 
+def test_names_that_only_contain_a_mark_keep_their_text():
+    html = """<div class="content no-sidebar"><article><h2 id="search-algorithms">Search</h2><section id="related-work"><p>See <a class="nav-link">this
+      book</a> on <math><mi>x</mi></math>.</p></section><div class="wide share">Tell others</div></article></div>"""
+    assert read_page(html)[0] == "Search\nSee this book on x."
+    assert read_page("<form><div class=sidebar><article>Only one</article></div></form>")[0] == "Only one"
+    assert read_page("<article>Main</article><aside><article>Teaser</article></aside>")[0] == "Main"
+
+
 def test_recurring_parts_of_a_site_go(spark):
     def page(i: int) -> str:
         return f"<body><div><b>Our site</b> est. 1999</div><div><p>Story {i} is told here.</p><p>It ends.</p></div><div>All rights</div>"
