@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.relational import checked_broadcast
+from ridelake.operators.relational import checked_broadcast, reliable_checkpoint
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
 _NAMED = re.compile(r"(?:^|\s)(?:class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -42,24 +42,26 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                      least_pages: int = 5, least_share: float = 0.05) -> DataFrame:
+                      least_pages: int = 5) -> DataFrame:
     """One row per page: its id and url, ``text`` and ``n_chars``.
 
     Blocks are joined by a line feed, white space within a block becomes one
     blank, character references are decoded. Within a marked article nothing is
     removed for recurring, as copied articles and common passages are text. An
-    element is template if it occurs on ``least_pages`` and ``least_share`` of
-    a host's different pages; exact copies of a page count once. NULL and empty
+    element is template if it occurs on ``least_pages`` different pages of a
+    host, however many the host has; exact copies of a page count once. NULL and empty
     pages give an empty text, and pages without a url form a host of their own.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col).cast("string"), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    parts = pages.select("host", "html").mapInArrow(_outline, "host string, page long, parts array<long>").dropDuplicates(["host", "page"])
-    sizes = parts.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = parts.select("host", F.explode("parts").alias("part")).groupBy("host", "part").agg(F.count(F.lit(1)).alias("n"))
-    template = counts.where(F.col("n") >= least_pages).join(sizes, "host").where(F.col("n") >= F.col("pages") * least_share)
-    template = template.groupBy("host").agg(F.sort_array(F.collect_set("part")).alias("template"))
-    known = pages.join(checked_broadcast(template), "host", "left").select("id", "url", "html", "template")
+    pages = pages.withColumn("page", F.xxhash64("html"))
+    parts = pages.select("host", "page", "html").mapInArrow(_outline, "host string, page long, parts array<long>").dropDuplicates(["host", "page"])
+    parts = reliable_checkpoint(parts.select("host", "page", F.explode("parts").alias("part")))
+    template = parts.groupBy("host", "part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages).select("host", "part")
+    found = parts.join(checked_broadcast(reliable_checkpoint(template)), ["host", "part"])
+    # Each page gets its own template parts, so neither their number nor a large host burdens a single task.
+    found = reliable_checkpoint(found.groupBy("host", "page").agg(F.collect_list("part").alias("template")))
+    known = pages.join(checked_broadcast(found, max_rows=200_000), ["host", "page"], "left").select("id", "url", "html", "template")
     kinds = {f.name: f.dataType.simpleString() for f in known.schema.fields}
     return known.mapInArrow(_extract, f"id {kinds['id']}, url {kinds['url']}, text string").select(
         F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.char_length("text").cast("long").alias("n_chars"))
@@ -149,19 +151,12 @@ def read_page(html: str, template: frozenset = frozenset()) -> tuple[str, list[i
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages, parts = [], []
-        for html in batch.column("html").to_pylist():
-            pages.append(int.from_bytes(blake2b(html.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True))
-            parts.append(sorted(set(read_page(html)[1])))
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(pages, pa.int64()), pa.array(parts, pa.list_(pa.int64()))], names=["host", "page", "parts"])
+        parts = [sorted(set(read_page(html)[1])) for html in batch.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("page"), pa.array(parts, pa.list_(pa.int64()))], names=["host", "page", "parts"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last, template = None, frozenset()
     for batch in batches:
-        texts = []
-        for html, parts in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist()):
-            if parts != last:
-                last, template = parts, frozenset(parts or ())
-            texts.append(read_page(html, template)[0])
+        pages = zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())
+        texts = [read_page(html, frozenset(parts or ()))[0] for html, parts in pages]
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], names=["id", "url", "text"])

@@ -64,10 +64,13 @@ def test_recurring_parts_of_a_site_go(spark):
         return f"<body><div><b>Our site</b> est. 1999</div><div><p>Story {i} is told here.</p><p>It ends.</p></div><div>All rights</div>"
 
     pages = [(i, f"http://host.example/{i}", page(i)) for i in range(20)] + [(100 + i, "http://copies.example/", page(1)) for i in range(20)]
+    # On a large host, a part of a few pages is template as well.
+    pages += [(1000 + i, f"http://large.example/{i}", f"<p>Tale {i}</p>" + "<div>Old notice</div>" * (i < 6)) for i in range(300)]
     pages += [(200, "http://host.example/x", None), (201, None, "<p>alone"), (201, None, "<p>alone")]
     rows = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     texts = {r["page_id"]: r["text"] for r in rows}
     assert len(rows) == len(pages) and texts[200] == "" and texts[201] == "alone"
     assert all(texts[i].startswith(f"Story {i} is told here.") and "1999" not in texts[i] for i in range(20))
+    assert all(texts[1000 + i] == f"Tale {i}" for i in range(300))
     assert "Story 1 is told" in texts[100]  # copies of one page do not make it a template
     assert all(r["n_chars"] == len(r["text"]) for r in rows)
