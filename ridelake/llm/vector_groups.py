@@ -2,8 +2,8 @@
 
 The vectors of a label are dealt into shards of bounded size, and each shard gets
 a hierarchical small-world graph. Every vector is then searched for in every
-shard of its label. Beams are widened until audits find planted near copies,
-each link's cosine is computed in double precision, and linked vectors are
+shard of its label. Beams are widened until audits find planted near copies;
+a shard whose audit still fails is compared vector by vector. Each link's cosine is computed in double precision, and linked vectors are
 joined into groups.
 """
 
@@ -179,8 +179,11 @@ class SmallWorld:
         """Pairs of query and vector number with a cosine of at least ``least``.
 
         From what the beam finds, the search goes on through all neighbours
-        that are about as close, however many there are.
+        that are about as close, however many there are. Without a beam, all
+        vectors are compared.
         """
+        if not self.beam:
+            return np.nonzero(queries @ self.exact.T >= least)
         reach = 2 * least - 1  # members of a dense group also meet through ones a little farther away
         rough = queries.astype(np.float32)
         ids, close = self._beam(rough, self._entries(rough, len(self.layers) - 1), self.layers[-1], self.beam)
@@ -201,7 +204,7 @@ class SmallWorld:
         return tuple(np.concatenate(x) for x in zip(*out)) if out else (query, query)
 
     def widen(self, least: float, recall: float) -> None:
-        """Widen the beam until enough near copies, made from some of the vectors, lead back to their originals."""
+        """Widen the beam until enough near copies, made from some of the vectors, lead back to their originals; if none is wide enough, do without."""
         random = np.random.default_rng(3)
         some = random.choice(len(self.vectors), min(_STEP_QUERIES, len(self.vectors)), replace=False)
         noise = random.normal(size=(len(some), self.exact.shape[1]))
@@ -211,7 +214,10 @@ class SmallWorld:
         copies = angle * self.exact[some] + np.sqrt(1 - angle**2) * noise * (self.exact.shape[1] > 1)
         while True:
             query, vector = self.search(copies, least - 1e-9)
-            if (some[query] == vector).sum() >= recall * len(some) or self.beam >= min(len(self.vectors), _WIDEST):
+            if (some[query] == vector).sum() >= recall * len(some):
+                return
+            if self.beam >= min(len(self.vectors), _WIDEST):
+                self.beam = 0
                 return
             self.beam *= 2
 

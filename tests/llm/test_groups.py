@@ -11,7 +11,7 @@ import numpy as np
 from ridelake.llm.components import connected_components
 from ridelake.llm.line_dedup import drop_repeated_lines
 from ridelake.llm.ngram_join import similar_groups
-from ridelake.llm.vector_groups import link_vectors
+from ridelake.llm.vector_groups import SmallWorld, link_vectors
 
 
 def groups_of(n: int, links: list[tuple[int, int]]) -> list[int]:
@@ -103,6 +103,17 @@ def test_similar_lines_of_every_length_match_all_pairs(spark):
     assert {r["doc_id"] for r in rows if r["n_removed"]} == {i for i, first in enumerate(low) if i != first}
 
 
+def test_a_graph_that_fails_its_audit_is_not_used():
+    vectors = np.random.default_rng(4).normal(size=(1500, 16))
+    vectors = np.vstack([vectors, vectors[:700] + 0.01])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = SmallWorld(vectors)
+    graph.layers = [np.full_like(links, -1) for links in graph.layers]  # no vector leads to another
+    graph.widen(0.98, 0.99)
+    found = set(zip(*(x.tolist() for x in graph.search(vectors[:500], 0.98))))
+    assert found == set(zip(*(x.tolist() for x in np.nonzero(vectors[:500] @ vectors.T >= 0.98)))) and len(found) >= 1000
+
+
 def test_linked_vectors_match_all_pairs(spark):
     random_ = np.random.default_rng(2)
     base = random_.normal(size=(300, 16))
