@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontaminate, html_text, language_id, line_dedup, mixing, ngram_join, quality, sharding, vector_groups, warc
+from ridelake.llm import decontaminate, html_text, language_id, line_dedup, mixing, ngram_join, quality, sharding, toxicity, vector_groups, warc
 from ridelake.operators.relational import checkpoint_dir, checked_broadcast
 
 # Wanted shares of tokens; sources without one split the rest in proportion to their size.
@@ -85,3 +85,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Documents in 16 shards of nearly equal bytes, equal texts together."""
     return sharding.assign_shards(spark.read.parquet(f"{root}/documents.parquet")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones that are not held out."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").withColumn("held_out", held_out())
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.where("not held_out").join(checked_broadcast(labels), "doc_id"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
