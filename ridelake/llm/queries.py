@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import decontaminate, html_text, language_id, line_dedup, mixing, ngram_join, quality, sharding, spelling, toxicity, vector_groups, warc
+from ridelake.llm import decontaminate, html_text, language_id, line_dedup, mixing, ngram_join, phrases, quality, sharding, spelling, toxicity, vector_groups, warc
 from ridelake.operators.relational import checkpoint_dir, checked_broadcast
 
 # Wanted shares of tokens; sources without one split the rest in proportion to their size.
@@ -98,3 +98,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """The accepted form of every frequent word, with a misspelling planted in one of 199 words of each document."""
     return spelling.spelling_variants(spelling.word_counts(spark.read.parquet(f"{root}/documents.parquet"), slip_every=199))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return phrases.collocations(spark.read.parquet(f"{root}/documents.parquet"))
