@@ -1,11 +1,11 @@
 """Phrases whose words keep together, by sorting the places where each begins.
 
 Every place of a text begins a sequence of up to the longest phrase's words, cut
-where its next pair of words is too rare for any phrase. Equal sequences are
-added up, the rest is dealt over the cluster by range of their leading words, and
-each task sorts pointers to its own with a three-way quicksort, one word deeper
-at a time: the places left equal to the pivot are the occurrences of a phrase,
-and parts with too few of them are abandoned unsorted.
+where it would be too rare for any phrase. Equal sequences are added up and dealt
+over the cluster by range of their leading words, and each task sorts pointers to
+its own with a three-way quicksort, one word deeper at a time: the places left
+equal to the pivot are the occurrences of a phrase, and parts with too few of
+them are abandoned unsorted.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from ridelake.operators.relational import reliable_checkpoint
 UNKNOWN = "und"
 _CHUNK = 4 << 20  # text bytes within which equal sequences are added up at once
 _TASK_ROWS = 1_000_000  # sequences that one task sorts
-_CELLS = 1 << 26  # bits that mark the pairs of words which may be frequent
+_PLACES = 1 << 22  # places that a task counts before it hands them on
+_CELLS = 1 << 26  # bits that mark the sequences of a length which may be frequent
 _BITMAP = 1 << 15  # bits of one bitmap in Spark
 
 # Characters that end a piece of text, and the bytes of words within pieces.
@@ -67,17 +68,22 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 def begun_sequences(rows: DataFrame, longest: int, least: int) -> DataFrame:
     """The sequences of words begun at all places of the texts, and how often: ``lang``, ``words`` and ``n``.
 
-    A sequence ends with its piece of text, and before a pair of words that
-    occurs fewer than ``least`` times. Frequent pairs are marked in a bitmap of
-    fixed size; a rare pair that shares a frequent one's bit is merely kept.
+    A sequence ends with its piece of text, and where it would occur fewer than
+    ``least`` times. Frequent sequences are marked one length after the other, each
+    in a bitmap of fixed size; a rare one that shares a frequent one's bit is
+    merely kept. Places of rare words begin a sequence without words.
     """
-    pairs = rows.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bits = pairs.groupBy(F.expr(f"pair div {_BITMAP}").alias("part")).agg(F.bitmap_construct_agg(F.col("pair") % _BITMAP).alias("bits"))
-    frequent = np.zeros((_CELLS // _BITMAP, _BITMAP // 8), np.uint8)
-    for row in bits.collect():
-        frequent[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(frequent.ravel())
-    return rows.mapInArrow(_sequences(shared, longest), "lang string, words array<string>, n long").groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    marks: list[np.ndarray] = []
+    for _ in range(longest):
+        shared = rows.sparkSession.sparkContext.broadcast(marks)
+        cells = rows.mapInArrow(_cell_counts(shared), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        bits = cells.groupBy(F.expr(f"cell div {_BITMAP}").alias("part")).agg(F.bitmap_construct_agg(F.col("cell") % _BITMAP).alias("bits"))
+        frequent = np.zeros((_CELLS // _BITMAP, _BITMAP // 8), np.uint8)
+        for row in bits.collect():
+            frequent[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+        marks = [*marks, frequent.ravel()]
+    shared = rows.sparkSession.sparkContext.broadcast(marks)
+    return rows.mapInArrow(_sequences(shared), "lang string, words array<string>, n long").groupBy("lang", "words").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(places: DataFrame, longest: int, least: int) -> DataFrame:
@@ -138,12 +144,19 @@ def _words(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return hashes, owner, starts, ends, piece, data, tongue
 
 
-def _pairs(hashes: np.ndarray, owner: np.ndarray, piece: np.ndarray, tongue: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each word with the next one, and whether that follows in the same piece."""
-    if hashes.size < 2:
-        return np.zeros(hashes.size, np.int64), np.zeros(hashes.size, bool)
-    mixed = H.mix(hashes[:-1] * np.uint64(3) + H.mix(hashes[1:] + tongue[owner[1:]]))
-    return np.r_[(mixed % np.uint64(_CELLS)).astype(np.int64), 0], np.r_[piece[1:] == piece[:-1], False]
+def _begun(hashes: np.ndarray, owner: np.ndarray, piece: np.ndarray, tongue: np.ndarray, marks: list[np.ndarray]):
+    """Length and key of the longest marked sequence at each place, and the cells of the next longer ones worth counting."""
+    on, key = np.ones(hashes.size, bool), H.mix(hashes + tongue[owner])
+    length, longest_key = np.zeros(hashes.size, np.int64), tongue[owner]
+    for k, bits in enumerate(marks, 1):
+        cells = (key % np.uint64(_CELLS)).astype(np.int64)
+        on &= (bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+        length[on], longest_key[on] = k, key[on]
+        # One word more, if the sequence that begins with the next word is marked as well.
+        on = np.r_[on[:-1] & on[1:] & (piece[1:] == piece[:-1]), np.zeros(min(1, on.size), bool)]
+        at = np.flatnonzero(on)
+        key[at] = H.mix(key[at] * np.uint64(3) + hashes[at + k])
+    return length, longest_key, (key[on] % np.uint64(_CELLS)).astype(np.int32)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,28 +164,32 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from H.chunks(batch, "text", _CHUNK)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches):
-        hashes, owner, _, _, piece, _, tongue = _words(chunk)
-        cells, follows = _pairs(hashes, owner, piece, tongue)
-        cells, n = np.unique(cells[follows], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(n, pa.int64())], names=["pair", "n"])
+def _cell_counts(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: list[np.ndarray] = []
+        for chunk in _chunks(batches):
+            hashes, owner, _, _, piece, _, tongue = _words(chunk)
+            seen.append(_begun(hashes, owner, piece, tongue, shared.value)[2])
+            if sum(x.size for x in seen) > _PLACES:
+                yield _summed(seen)
+                seen = []
+        if seen:
+            yield _summed(seen)
+
+    return run
+
+
+def _summed(cells: list[np.ndarray]) -> pa.RecordBatch:
+    distinct, n = np.unique(np.concatenate(cells), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(distinct.astype(np.int64)), pa.array(n, pa.int64())], names=["cell", "n"])
 
 
-def _sequences(shared, longest: int):
+def _sequences(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             hashes, owner, starts, ends, piece, data, tongue = _words(chunk)
-            cells, follows = _pairs(hashes, owner, piece, tongue)
-            follows &= (shared.value[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
-            length, on, key = np.ones(hashes.size, np.int64), np.ones(hashes.size, bool), H.mix(hashes + tongue[owner])
-            for k in range(1, longest):
-                on[hashes.size - k :] = False
-                on[: hashes.size - k] &= follows[k - 1 : hashes.size - 1]
-                length += on
-                at = np.flatnonzero(on)
-                key[at] = H.mix(key[at] * np.uint64(3) + hashes[at + k])
-            _, first, n = np.unique(key, return_index=True, return_counts=True) if key.size else (key, length, length)
+            length, key, _ = _begun(hashes, owner, piece, tongue, shared.value)
+            _, first, n = np.unique(key, return_index=True, return_counts=True)
             sizes = length[first]
             ends_at = np.cumsum(sizes)
             place = np.repeat(first, sizes) + np.arange(int(sizes.sum())) - np.repeat(ends_at - sizes, sizes)
