@@ -48,17 +48,17 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     rows = docs.select(F.col(text_col).alias("text"), F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"))
     places = reliable_checkpoint(begun_sequences(rows, longest, least))
     counts = reliable_checkpoint(phrase_counts(places, longest, least))
-    phrases = counts.where(F.size("words") > 1)
-    cuts = phrases.select("lang", "words", F.col("n").alias("a"), F.explode(F.expr("sequence(1, size(words) - 1)")).alias("k"))
-    for part, words in (("l", F.expr("slice(words, 1, k)")), ("r", F.expr("slice(words, k + 1, size(words))"))):
-        known = counts.select("lang", F.col("words").alias("part"), F.col("n").alias(part))
-        cuts = cuts.withColumn("part", words).join(known, ["lang", "part"]).drop("part")
-    scored = cuts.withColumn("score", _millionths("a", "l", "r")).groupBy("lang", "words", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+    phrases = counts.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
+    cuts = phrases.select("lang", "phrase", F.col("n").alias("a"), "words", F.explode(F.expr("sequence(1, size(words) - 1)")).alias("k"))
+    cuts = cuts.select("lang", "phrase", "a", "k", F.expr("array_join(slice(words, 1, k), ' ')").alias("first"), F.expr("array_join(slice(words, k + 1, size(words)), ' ')").alias("rest"))
+    for part, times in (("first", "l"), ("rest", "r")):
+        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(part), F.col("n").alias(times)), ["lang", part]).drop(part)
+    scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(_millionths("a", "l", "r").alias("score"), "k", "l", "r")).alias("cut"))
     held = phrases.where(F.size("words") > 2).select("lang", F.col("n").alias("longer"), F.explode(F.expr(
-        "flatten(transform(sequence(2, size(words) - 1), m -> transform(sequence(1, size(words) - m + 1), i -> slice(words, i, m))))")).alias("words"))
-    scored = scored.join(held.groupBy("lang", "words").agg(F.max("longer").alias("longer")), ["lang", "words"], "left")
+        "flatten(transform(sequence(2, size(words) - 1), m -> transform(sequence(1, size(words) - m + 1), i -> array_join(slice(words, i, m), ' '))))")).alias("phrase"))
+    scored = scored.join(held.groupBy("lang", "phrase").agg(F.max("longer").alias("longer")), ["lang", "phrase"], "left")
     scored = scored.where(F.coalesce(100 * F.col("longer") < inside * F.col("a"), F.lit(True)))
-    table = scored.select("lang", F.array_join("words", " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
+    table = scored.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     table = table.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).withColumn("rank", F.col("rank").cast("long"))
     sizes = places.groupBy("lang").agg(F.sum("n").alias("n"))
@@ -66,7 +66,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
 
 def begun_sequences(rows: DataFrame, longest: int, least: int) -> DataFrame:
-    """The sequences of words begun at all places of the texts, and how often: ``lang``, ``words`` and ``n``.
+    """The sequences of words begun at all places of the texts, and how often: ``lang``, ``phrase`` and ``n``.
 
     A sequence ends with its piece of text, and where it would occur fewer than
     ``least`` times. Frequent sequences are marked one length after the other, each
@@ -83,16 +83,16 @@ def begun_sequences(rows: DataFrame, longest: int, least: int) -> DataFrame:
             frequent[row["part"]] = np.frombuffer(row["bits"], np.uint8)
         marks = [*marks, frequent.ravel()]
     shared = rows.sparkSession.sparkContext.broadcast(marks)
-    return rows.mapInArrow(_sequences(shared), "lang string, words array<string>, n long").groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    return rows.mapInArrow(_sequences(shared), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(places: DataFrame, longest: int, least: int) -> DataFrame:
-    """Occurrences of every phrase of up to ``longest`` words that has at least ``least``: ``lang``, ``words`` and ``n``."""
+    """Occurrences of every phrase of up to ``longest`` words that has at least ``least``: ``lang``, ``phrase`` and ``n``."""
     tasks = max(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), places.count() // _TASK_ROWS + 1)
-    dealt = places.repartitionByRange(tasks, "lang", "words")
+    dealt = places.where("phrase <> ''").repartitionByRange(tasks, "lang", F.split("phrase", " "))
     # A phrase at the edge of a task's range may go on in the next one.
-    found = dealt.mapInArrow(_sorter(longest, least), "lang string, words array<string>, n long")
-    return found.groupBy("lang", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    found = dealt.mapInArrow(_sorter(longest, least), "lang string, phrase string, n long")
+    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def equal_parts(keys: np.ndarray, weights: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -193,9 +193,8 @@ def _sequences(shared):
             sizes = length[first]
             ends_at = np.cumsum(sizes)
             place = np.repeat(first, sizes) + np.arange(int(sizes.sum())) - np.repeat(ends_at - sizes, sizes)
-            words = pa.ListArray.from_arrays(pa.array(np.r_[0, ends_at], pa.int32()), _texts(data, starts, ends, hashes, place))
             lang = chunk.column("lang").take(pa.array(owner[first]))
-            yield pa.RecordBatch.from_arrays([lang, words, pa.array(n, pa.int64())], names=["lang", "words", "n"])
+            yield _joined(lang, ends_at, _texts(data, starts, ends, hashes, place), n)
 
     return run
 
@@ -214,7 +213,8 @@ def _sorter(longest: int, least: int):
         if not batches:
             return
         rows = pa.Table.from_batches(batches).combine_chunks()
-        lang, words = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (rows.column("lang"), rows.column("words")))
+        lang, phrase = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (rows.column("lang"), rows.column("phrase")))
+        words = pc.split_pattern(phrase, " ")
         texts, sizes = words.flatten(), pc.list_value_length(words).to_numpy()
         begins = np.cumsum(sizes) - sizes
         keys = np.full((len(words), 1 + longest), -1, np.int32)
@@ -225,12 +225,17 @@ def _sorter(longest: int, least: int):
         first, length = found[:, 0], found[:, 1] - 1
         ends = np.cumsum(length)
         place = np.repeat(begins[first] - ends + length, length) + np.arange(int(length.sum()))
-        phrases = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), texts.take(pa.array(place)))
-        yield pa.RecordBatch.from_arrays([lang.take(pa.array(first)), phrases, pa.array(found[:, 2])], names=["lang", "words", "n"])
+        yield _joined(lang.take(pa.array(first)), ends, texts.take(pa.array(place)), found[:, 2])
 
     return run
 
 
+def _joined(lang: pa.Array, ends: np.ndarray, words: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    """Rows of a phrase each, from all their words and where each phrase ends among them."""
+    phrase = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), words), " ")
+    return pa.RecordBatch.from_arrays([lang, phrase, pa.array(n, pa.int64())], names=["lang", "phrase", "n"])
+
+
 def _order(texts: pa.Array) -> np.ndarray:
     """The place of each text among the distinct ones in byte order."""
     coded = texts.dictionary_encode()
