@@ -23,6 +23,7 @@ from ridelake.plans import lake_build as LB
 from ridelake.plans import lake_sql as LS
 from ridelake.plans import model as M
 from ridelake.plans import models as ML
+from ridelake.plans import releases as RE
 from ridelake.plans import zone_graph as ZG
 from ridelake.sources import lake as L
 from ridelake.sources import raw as R
@@ -209,7 +210,12 @@ def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return LB.load_releases(R.read_trips(spark, root), L.fresh_dir(spark, "lake"))
+    return RE.load_releases(R.read_trips(spark, root), L.fresh_dir(spark, "lake"))
+
+
+def lake_monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load all releases into an empty lake, one after the other; rows of each table after each load."""
+    return RE.load_lake_releases(_sources(spark, root), L.fresh_dir(spark, "lake"))
 
 
 def lake_month_slice(spark: SparkSession, root: str, from_month: str = "2023-03", to_month: str = "2023-05") -> DataFrame:

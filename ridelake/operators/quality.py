@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 
 
 class DataQualityError(ValueError):
-    """Raised when a source fails an error-level check."""
+    """Raised when a source fails an error-level check; ``report`` holds all rows of the report behind it, if there is one."""
+
+    report: DataFrame | None = None
 
 
 REPORT_SCHEMA = T.StructType(
@@ -102,13 +104,16 @@ def quality_report(
 def enforce(report: DataFrame) -> DataFrame:
     """Raise :class:`DataQualityError` if any report row has level 'error'.
 
-    The report is cached so the caller can still return it after the check.
+    Returns the report as a table of its (few) rows, so that reading it does
+    not scan the source again. The error carries the same table.
     """
-    report = report.cache()
+    report = report.sparkSession.createDataFrame(report.collect(), REPORT_SCHEMA)
     errors = report.where(F.col("level") == "error").collect()
     if errors:
         detail = "; ".join(f"{r.table_name}.{r.column_name or '*'} {r.check}={r.value}" for r in errors)
-        raise DataQualityError(f"Data quality check failed: {detail}")
+        error = DataQualityError(f"Data quality check failed: {detail}")
+        error.report = report
+        raise error
     return report
 
 

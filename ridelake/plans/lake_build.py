@@ -2,32 +2,26 @@
 
 * :func:`build_lake` - full rebuild of the five tables, validating every source first.
 * :func:`write_fact` - the trip table alone, one folder per request year and month.
-* :func:`monthly_refresh` - load one monthly release into an existing trip table.
 * :func:`quarantine_invalid_trips` - split the fact into valid and quarantined trips.
 
-Writes replace whole tables (or, for a refresh, whole month folders), so a
-rerun after a stop repairs a partly written lake.
+Writes replace whole tables, so a rerun after a stop repairs a partly written
+lake. :mod:`ridelake.plans.releases` keeps a stored lake current.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import schemas as S
 from ridelake.operators import quality as Q
-from ridelake.operators.relational import dense_ids, reliable_checkpoint
 from ridelake.plans import audits as AU
 from ridelake.plans import model as M
+from ridelake.sources import commits
 from ridelake.sources import lake as L
 
-# Beside the lake tables: which refreshes staged new month folders, and which of those are in place.
-SWAP_LOG = "refresh_log"
-SWAP_LOG_SCHEMA = "staged string, state string"
-
 
 def build_lake(sources: dict[str, DataFrame], root: str) -> DataFrame:
     """Rebuild location, hvl, weather, datetime and trip under ``root``.
@@ -46,25 +40,39 @@ def build_lake(sources: dict[str, DataFrame], root: str) -> DataFrame:
         "hvl": M.licence_table(sources["hvl"], validate=False),
         "weather": M.weather_table(sources["weather"], validate=False),
         "datetime": M.datetime_table(trips_raw),
-        "trip": M.fact_trip_table(trips_raw, validate=False),
     }
     for name, df in tables.items():
-        _replace_trips(df, root) if name == "trip" else L.write_table(df, root, name)
-    spark = trips_raw.sparkSession
+        L.write_table(df, root, name)
+    _replace_trips(trips_raw, root)
+    return table_counts(trips_raw.sparkSession, root)
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each of the five lake tables, as stored."""
     counts = [
         L.read_table(spark, root, name).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         )
-        for name in tables
+        for name in S.LAKE_TABLES
     ]
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def _replace_trips(raw: DataFrame, root: str) -> None:
+    """Write the whole trip table. Its new ids void the record of deliveries and a change that was stopped."""
+    spark = raw.sparkSession
+    commits.void(spark, root)
+    deliveries = L.stored_table(spark, root, S.DELIVERIES)
+    if deliveries is not None:
+        L.write_table(spark.createDataFrame([], deliveries.schema), root, S.DELIVERIES)
+    L.write_table(M.stored_trips(M.with_trip_keys(M.distinct_trips(raw), keep_raw_base=True)), root, "trip")
+
+
 def write_fact(raw: DataFrame, root: str) -> DataFrame:
     """Validate raw trips, write the trip table in year/month folders and read it back."""
     M.validate_trips(raw)
     AU.enforce_trip_schema(raw.sparkSession, raw)
-    _replace_trips(M.fact_trip_table(raw, validate=False), root)
+    _replace_trips(raw, root)
     return L.read_table(raw.sparkSession, root, "trip").select(*S.FACT_COLUMNS)
 
 
@@ -88,127 +96,6 @@ def write_weather(obs: DataFrame, root: str) -> DataFrame:
     return write_dimension(weather, root, "weather")
 
 
-# ---------------------------------------------------------------------------
-# Monthly refresh
-# ---------------------------------------------------------------------------
-
-
-def _log_swap(spark: SparkSession, root: str, staged: str, state: str) -> None:
-    entry = spark.createDataFrame([(staged, state)], SWAP_LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{SWAP_LOG}")
-
-
-def _open_swaps(spark: SparkSession, root: str) -> list[str]:
-    """Staged folders whose months may not all have reached the trip table (one at most, after a stop)."""
-    try:
-        log = spark.read.schema(SWAP_LOG_SCHEMA).json(f"{root.rstrip('/')}/{SWAP_LOG}")
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-    states = log.groupBy("staged").agg(F.bool_or(F.col("state") == "done").alias("done"))
-    return [r.staged for r in states.where("not done").collect()]
-
-
-def _swap_months(spark: SparkSession, root: str, staged: str) -> None:
-    """Replace the month folders that ``staged`` holds; repeating it gives the same table."""
-    spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        *S.TRIP_PARTITION_COLUMNS
-    ).parquet(L.table_dir(root, "trip"))
-    _log_swap(spark, root, staged, "done")
-
-
-def _replace_trips(fact: DataFrame, root: str) -> None:
-    """Write the whole trip table; a refresh that stopped before is void then."""
-    for staged in _open_swaps(fact.sparkSession, root):
-        _log_swap(fact.sparkSession, root, staged, "done")
-    L.write_table(fact, root, "trip")
-
-
-def monthly_refresh(raw: DataFrame, release: str, root: str) -> DataFrame:
-    """Load release ``release`` (yyyy-MM) of the raw trips into the trip table under ``root``.
-
-    The release's rows are validated and cleaned as for the fact. Rows equal to
-    a stored trip (all columns but trip_id, year, month) are skipped; the rest
-    are numbered from the stored maximum + 1 in fact order. Only the month
-    folders that gain rows are rewritten: their stored rows plus the new ones
-    are staged in a fresh folder first (a table cannot be overwritten while it
-    is being read), then swapped in with dynamic partition overwrite. A log
-    beside the tables names the staged folder until the swap is complete; the
-    next refresh finishes a swap that was stopped. Loading the same release
-    again adds nothing. Returns rows per (year, month).
-
-    The release is de-duplicated and compared with the stored months once; the
-    resulting new rows are checkpointed in the shared checkpoint folder, so
-    numbering and staging read them instead of repeating that shuffle.
-    """
-    spark = raw.sparkSession
-    batch = raw.where(F.col("release_month") == F.lit(release))
-    M.validate_trips(batch)
-    AU.enforce_trip_schema(spark, batch)
-    for staged in _open_swaps(spark, root):
-        _swap_months(spark, root, staged)
-    keyed = M.with_trip_keys(M.distinct_trips(batch), keep_raw_base=True)
-    value_cols = S.TRIP_SOURCE_COLUMNS + ["weather"]
-    stored = L.stored_table(spark, root, "trip")
-    if stored is not None:
-        # Request months of the release, read off one column of its raw rows:
-        # a bounded list (one entry per calendar month) that prunes the stored folders.
-        months = [
-            (r.y, r.m)
-            for r in batch.select(F.year("request_datetime").alias("y"), F.month("request_datetime").alias("m"))
-            .distinct()
-            .collect()
-        ]
-        touched = stored.where(
-            reduce(
-                lambda a, b: a | b,
-                [(F.col("year") == y) & (F.col("month") == m) for y, m in months if y is not None],
-                F.lit(False),
-            )
-        )
-        cond = reduce(lambda a, b: a & b, [keyed[c].eqNullSafe(touched[c]) for c in value_cols])
-        fresh = keyed.join(touched.select(*value_cols), cond, "left_anti")
-        start = stored.agg(F.coalesce(F.max("trip_id"), F.lit(0))).first()[0]
-    else:
-        touched = None
-        fresh = keyed
-        start = 0
-    fresh = reliable_checkpoint(fresh)
-    if fresh.isEmpty():
-        return month_counts(spark, root)
-    numbered = dense_ids(fresh, M.trip_order_columns(), "trip_id").withColumn(
-        "trip_id", F.col("trip_id") + F.lit(start)
-    ).select(*S.FACT_COLUMNS)
-    if touched is not None:
-        gained = fresh.select("year", "month").distinct()
-        numbered = touched.join(gained, ["year", "month"], "left_semi").select(*S.FACT_COLUMNS).unionByName(numbered)
-    staged = L.fresh_dir(spark, "refresh-staging")
-    numbered.write.partitionBy(*S.TRIP_PARTITION_COLUMNS).parquet(staged)
-    _log_swap(spark, root, staged, "staged")
-    _swap_months(spark, root, staged)
-    return month_counts(spark, root)
-
-
-def month_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Stored trips per (year, month) of the trip table."""
-    return L.read_table(spark, root, "trip").groupBy("year", "month").agg(
-        F.count(F.lit(1)).cast("long").alias("trips")
-    )
-
-
-def load_releases(raw: DataFrame, root: str) -> DataFrame:
-    """Load every release of the raw trips in release order, one monthly refresh each.
-
-    The release list is one value per monthly file, so it is small.
-    """
-    releases = sorted(r[0] for r in raw.select("release_month").distinct().collect() if r[0] is not None)
-    result = None
-    for release in releases:
-        result = monthly_refresh(raw, release, root)
-    return result
-
-
 # ---------------------------------------------------------------------------
 # Reading back, previews and quarantine
 # ---------------------------------------------------------------------------
@@ -279,11 +166,6 @@ r AS (SELECT trip_id, list_filter([
    CASE WHEN trip_time > 28800 THEN 'over_8h' END], lambda x: x IS NOT NULL) AS reasons FROM fact_id)
 SELECT trip_id, reasons FROM r WHERE len(reasons) > 0"""
 
-_FACT_COUNTS = f"""WITH {M.FACT_CTE_SQL}
-SELECT year, month, count(*) AS trips FROM fact GROUP BY ALL"""
-
-MONTHLY_REFRESH_SQL = _FACT_COUNTS
-
 BUILD_LAKE_SQL = f"""WITH {M.FACT_CTE_SQL}, {M.WEATHER_CTE_SQL}
 SELECT 'location' AS table_name, count(*) AS rows FROM taxi_zones
 UNION ALL SELECT 'hvl', count(*) FROM (SELECT DISTINCT hv_license_number, license_number, base_name, affiliation FROM hv_bases)

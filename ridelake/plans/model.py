@@ -170,9 +170,20 @@ def fact_trip_table(raw: DataFrame, validate: bool = True, partitions: int | Non
     """
     if validate:
         validate_trips(raw)
-    keyed = with_trip_keys(distinct_trips(raw), keep_raw_base=True)
+    return stored_trips(with_trip_keys(distinct_trips(raw), keep_raw_base=True), partitions=partitions).select(*S.FACT_COLUMNS)
+
+
+def stored_trips(keyed: DataFrame, after: int = 0, partitions: int | None = None) -> DataFrame:
+    """Rows of the trip table, numbered from ``after`` + 1 on, for trips with keys and their base as delivered."""
     numbered = dense_ids(keyed, trip_order_columns(), "trip_id", partitions)
-    return numbered.select(*S.FACT_COLUMNS)
+    return numbered.withColumn("trip_id", F.col("trip_id") + F.lit(after)).withColumn(
+        "base_missing", F.col("_raw_originating_base_num").isNull()
+    ).select(*S.STORED_TRIP_COLUMNS)
+
+
+def as_delivered(stored: DataFrame) -> DataFrame:
+    """Stored trips with ``originating_base_num`` as it was before the fill."""
+    return stored.withColumn("originating_base_num", F.when(~F.col("base_missing"), F.col("originating_base_num")))
 
 
 # ---------------------------------------------------------------------------

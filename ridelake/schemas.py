@@ -51,6 +51,8 @@ TRIP_SOURCE_TYPES = {
 }
 
 FACT_COLUMNS = TRIP_SOURCE_COLUMNS + ["weather", "trip_id", "year", "month"]
+# As stored, a trip also tells whether it came without ``originating_base_num``.
+STORED_TRIP_COLUMNS = FACT_COLUMNS + ["base_missing"]
 
 # Required columns of each raw source and the column whose NULLs are fatal.
 WEATHER_REQUIRED = ["date", "time", "temperature", "humidity", "wind_speed", "condition"]
@@ -89,6 +91,10 @@ LAKE_TABLES = {
     "trip": "trip",
 }
 TRIP_PARTITION_COLUMNS = ["year", "month"]
+# Beside them: which release delivered which trip.
+DELIVERIES = "trip_deliveries"
+# Tables stored in one folder per value of these columns.
+PARTITION_COLUMNS = {"trip": TRIP_PARTITION_COLUMNS, "datetime": ["year", "month"], DELIVERIES: ["release"]}
 
 # Full schema of raw trip records as delivered in monthly release files; a file
 # stream needs it declared up front.

@@ -36,30 +36,25 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def table_dir(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{S.LAKE_TABLES[name]}"
+    return f"{root.rstrip('/')}/{S.LAKE_TABLES.get(name, name)}"
 
 
-def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Replace one lake table (full overwrite); returns its folder."""
+def write_table(df: DataFrame, root: str, name: str, only_given_folders: bool = False) -> str:
+    """Replace one lake table and return its folder.
+
+    With ``only_given_folders``, a partitioned table keeps the folders that
+    ``df`` has no rows for.
+    """
     path = table_dir(root, name)
-    if name == "trip":
-        df.write.mode("overwrite").partitionBy(*S.TRIP_PARTITION_COLUMNS).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+    mode = "dynamic" if only_given_folders and name in S.PARTITION_COLUMNS else "static"
+    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*S.PARTITION_COLUMNS.get(name, [])).parquet(path)
     return path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A lake table; the trip table recovers ``year`` and ``month`` from its folder names."""
-    path = table_dir(root, name)
-    if name == "trip":
-        return (
-            spark.read.option("basePath", path)
-            .parquet(path)
-            .withColumn("year", F.col("year").cast("int"))
-            .withColumn("month", F.col("month").cast("int"))
-        )
-    return spark.read.parquet(path)
+    """A lake table; partitioned ones recover columns such as ``year`` and ``month`` from their folder names."""
+    table = spark.read.parquet(table_dir(root, name))
+    return table.select(*S.DATETIME_COLUMNS) if name == "datetime" else table
 
 
 def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:

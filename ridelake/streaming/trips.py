@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake import schemas as S
 from ridelake.functions import expressions as X
-from ridelake.operators.relational import checked_broadcast, dense_ids
+from ridelake.operators.relational import checked_broadcast
 from ridelake.plans import model as M
 
 
@@ -118,18 +118,16 @@ def append_fact_batch(batch: DataFrame, table: str, batch_id: int, feed: str = "
     wrote are skipped, so no trip is stored twice.
     """
     spark = batch.sparkSession
-    keyed = M.with_trip_keys(batch, keep_raw_base=True)
+    delivered = batch.select(*S.TRIP_SOURCE_COLUMNS, F.year("request_datetime").alias("year"), F.month("request_datetime").alias("month"))
     stored = _read_or_none(spark, table)
     start = _batch_start(spark, table, batch_id, stored, feed)
     if start:
-        keyed = _not_stored(keyed, stored.where(F.col("trip_id") <= F.lit(start)), S.TRIP_SOURCE_COLUMNS)
-    numbered = dense_ids(keyed, M.trip_order_columns(), "trip_id").withColumn(
-        "trip_id", F.col("trip_id") + F.lit(start)
-    )
+        delivered = _not_stored(delivered, M.as_delivered(stored.where(F.col("trip_id") <= F.lit(start))), S.TRIP_SOURCE_COLUMNS)
+    numbered = M.stored_trips(M.with_trip_keys(delivered, keep_raw_base=True), after=start)
     if stored is not None:
         written = stored.where(F.col("trip_id") > F.lit(start)).select("trip_id")
         numbered = numbered.join(written, "trip_id", "left_anti")
-    numbered.select(*S.FACT_COLUMNS).write.mode("append").partitionBy(*S.TRIP_PARTITION_COLUMNS).parquet(table)
+    numbered.write.mode("append").partitionBy(*S.TRIP_PARTITION_COLUMNS).parquet(table)
 
 
 def start_fact_append(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -15,6 +15,8 @@ from ridelake import schemas as S
 from ridelake.operators.quality import DataQualityError
 from ridelake.plans import lake_build as LB
 from ridelake.plans import model as M
+from ridelake.plans import releases as RE
+from ridelake.sources import commits
 from ridelake.sources import lake as L
 from ridelake.sources import raw as R
 from rows import obs, trip, trips_df, weather_df
@@ -79,15 +81,15 @@ def _fact_months(spark, raw):
 
 def test_monthly_refresh_is_repeatable_and_keeps_ids(spark, root):
     raw = trips_df(spark, _trip_rows())
-    LB.monthly_refresh(raw, "2023-01", root)
+    RE.monthly_refresh(raw, "2023-01", root)
     first = {r.trip_id: r.request_datetime for r in L.read_table(spark, root, "trip").collect()}
     jan = os.path.join(root, "trip", "year=2023", "month=1")
     jan_files = sorted(os.listdir(jan))
-    LB.monthly_refresh(raw, "2023-03", root)
+    RE.monthly_refresh(raw, "2023-03", root)
     assert sorted(os.listdir(jan)) == jan_files  # a month that gains nothing is not rewritten
-    LB.monthly_refresh(raw, "2023-02", root)
-    LB.monthly_refresh(raw, "2023-02", root)
-    out = LB.monthly_refresh(raw, "2023-03", root)
+    RE.monthly_refresh(raw, "2023-02", root)
+    RE.monthly_refresh(raw, "2023-02", root)
+    out = RE.monthly_refresh(raw, "2023-03", root)
     got = sorted((r.year, r.month, r.trips) for r in out.collect())
     assert got == _fact_months(spark, raw)
     stored = {r.trip_id: r.request_datetime for r in L.read_table(spark, root, "trip").collect()}
@@ -97,19 +99,19 @@ def test_monthly_refresh_is_repeatable_and_keeps_ids(spark, root):
 
 def test_refresh_finishes_a_swap_that_was_stopped(spark, root, monkeypatch):
     raw = trips_df(spark, _trip_rows())
-    LB.monthly_refresh(raw, "2023-01", root)
+    RE.monthly_refresh(raw, "2023-01", root)
     before = {r.trip_id: r.request_datetime for r in L.read_table(spark, root, "trip").collect()}
 
-    def stop_after_delete(spark, root, staged):
+    def stop_after_delete(spark, root, *entry):
         shutil.rmtree(os.path.join(root, "trip", "year=2023", "month=1"))
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
-        patch.setattr(LB, "_swap_months", stop_after_delete)
+        patch.setattr(commits, "_take_over", stop_after_delete)
         with pytest.raises(KeyboardInterrupt):
-            LB.monthly_refresh(raw.where("release_month = '2023-01'").union(
+            RE.monthly_refresh(raw.where("release_month = '2023-01'").union(
                 trips_df(spark, [trip(datetime(2023, 1, 9, 9, 9))])), "2023-01", root)
-    LB.monthly_refresh(raw, "2023-01", root)
+    RE.monthly_refresh(raw, "2023-01", root)
     after = {r.trip_id: r.request_datetime for r in L.read_table(spark, root, "trip").where("month = 1").collect()}
     assert datetime(2023, 1, 9, 9, 9) in after.values()
     assert all(after[k] == v for k, v in before.items() if v.month == 1)
@@ -117,7 +119,7 @@ def test_refresh_finishes_a_swap_that_was_stopped(spark, root, monkeypatch):
 
 def test_loads_refuse_a_wrongly_typed_source(spark, root):
     raw = trips_df(spark, _trip_rows()).withColumn("trip_miles", F.col("trip_miles").cast("string"))
-    for load in (lambda: LB.write_fact(raw, root), lambda: LB.monthly_refresh(raw, "2023-01", root)):
+    for load in (lambda: LB.write_fact(raw, root), lambda: RE.monthly_refresh(raw, "2023-01", root)):
         with pytest.raises(DataQualityError, match="trip_miles"):
             load()
     assert not os.path.exists(os.path.join(root, "trip"))
@@ -144,7 +146,7 @@ def test_dimension_jobs_write_their_tables(spark, sf001, tmp_path, monkeypatch):
 def test_refresh_refuses_a_bad_release(spark, root):
     raw = trips_df(spark, [trip(datetime(2023, 1, 5), licence=None)])
     with pytest.raises(DataQualityError):
-        LB.monthly_refresh(raw, "2023-01", root)
+        RE.monthly_refresh(raw, "2023-01", root)
     assert not os.path.exists(os.path.join(root, "trip"))
 
 
@@ -170,3 +172,65 @@ def test_quarantine_partitions_the_fact(spark, root):
     ids = {r.trip_id for r in valid}
     assert not ids & set(quarantined)
     assert len(ids) + len(quarantined) == fact.count()
+
+
+def _trips(spark, root):
+    """Stored trips as delivered, by id."""
+    return {r.trip_id: tuple(r)[1:] for r in M.as_delivered(L.read_table(spark, root, "trip")).select("trip_id", *S.TRIP_SOURCE_COLUMNS).collect()}
+
+
+def test_trips_made_equal_by_the_fill_both_stay(spark, root):
+    rows = [trip(datetime(2023, 1, 5, 13), release="2023-01"), trip(datetime(2023, 1, 5, 13), origin="B00001", release="2023-02"),
+            trip(datetime(2023, 1, 5, 13), release="2023-02"), trip(datetime(2023, 1, 6), release="2023-02")]
+    for _ in range(2):
+        RE.load_releases(trips_df(spark, rows), root)
+    assert sorted(str(t[2]) for t in _trips(spark, root).values()) == ["B00001", "None", "None"]
+
+
+def test_correction_removes_what_no_release_delivers(spark, root, monkeypatch):
+    kept, resent, withdrawn = (trip(datetime(2023, 2, d), release="2023-02") for d in (1, 2, 3))
+    lonely = trip(datetime(2022, 12, 31), release="2023-02")  # its month is empty afterwards
+    rows = [trip(datetime(2023, 1, 1)), kept, resent, withdrawn, lonely, resent | {"release_month": "2023-03"}, trip(datetime(2023, 3, 1))]
+    RE.load_releases(trips_df(spark, rows), root)
+    before = _trips(spark, root)
+    january = sorted(os.listdir(os.path.join(root, "trip", "year=2023", "month=1")))
+    corrected = trips_df(spark, [kept, trip(datetime(2023, 2, 9), fare=5.5, release="2023-02")])
+    with monkeypatch.context() as patch:  # a run that stops before the tables change is finished by the next load
+        patch.setattr(commits, "_take_over", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            RE.release_correction(corrected, "2023-02", root)
+    assert _trips(spark, root) == before
+    for _ in range(2):
+        out = {(r.year, r.month): (r.trips, r.total_fare) for r in RE.release_correction(corrected, "2023-02", root).collect()}
+        assert out == {(2023, 1): (1, 10.0), (2023, 2): (3, 25.5), (2023, 3): (1, 10.0)}
+    after = _trips(spark, root)
+    gone = {withdrawn["request_datetime"], lonely["request_datetime"]}
+    assert {k: v for k, v in before.items() if v[3] not in gone} == {k: v for k, v in after.items() if k <= max(before)}
+    assert [v[3] for k, v in after.items() if k > max(before)] == [datetime(2023, 2, 9)]
+    assert sorted(os.listdir(os.path.join(root, "trip", "year=2023", "month=1"))) == january
+    with pytest.raises(ValueError, match="2023-07"):
+        RE.release_correction(corrected, "2023-07", root)
+
+
+@pytest.mark.parametrize("stop_at", ["trip", "datetime", "weather", "hvl"])
+def test_lake_refresh_is_finished_after_a_stop_at_any_table(spark, root, tmp_path, monkeypatch, stop_at):
+    sources = _sources(spark, _trip_rows())
+    write = L.write_table
+
+    def stopping(df, root, name, **options):
+        if name == stop_at and options:
+            raise KeyboardInterrupt
+        return write(df, root, name, **options)
+
+    RE.lake_monthly_refresh(sources, "2023-01", root)
+    with monkeypatch.context() as patch:
+        patch.setattr(L, "write_table", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            RE.lake_monthly_refresh(sources, "2023-02", root)
+    log = {(r.release_month, r.table_name): r.rows for r in RE.load_lake_releases(sources, root).collect()}
+    assert len(log) == 15
+    whole = str(tmp_path / "whole")
+    LB.build_lake(sources, whole)
+    for name in S.LAKE_TABLES:
+        want, got = (L.read_table(spark, r, name).drop("trip_id") for r in (whole, root))
+        assert want.exceptAll(got.select(*want.columns)).count() == 0 and want.count() == got.count() == log["2023-03", name]

@@ -38,7 +38,7 @@ def test_trip_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_weather_scan_prunes_unused_columns(spark, sf001):
-    plan = _plan(J.dim_weather(spark, sf001))
+    plan = _plan(M.weather_table(R.read_weather(spark, sf001), validate=False))
     line = [x for x in plan.splitlines() if "weather_obs" in x and "ReadSchema" in x][0]
     for unused in ("dew_point", "pressure", "precip", "wind_gust"):
         assert unused not in line.split("ReadSchema: ")[1]
