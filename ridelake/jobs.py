@@ -18,6 +18,7 @@ from ridelake.operators import quality as Q
 from ridelake.plans import analyses as A
 from ridelake.plans import approximate as AP
 from ridelake.plans import audits as AU
+from ridelake.plans import fleet as FL
 from ridelake.plans import insights as I
 from ridelake.plans import lake_build as LB
 from ridelake.plans import lake_sql as LS
@@ -234,6 +235,11 @@ def quarantine_invalid_trips(spark: SparkSession, root: str) -> DataFrame:
     return LB.quarantine_invalid_trips(fact, lake_root)
 
 
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    stored = L.stored_table(spark, root, "trip")
+    return FL.peak_trips_under_way(M.distinct_trips(R.read_trips(spark, root)) if stored is None else stored)
+
+
 # --- audits ------------------------------------------------------------------------
 
 

@@ -211,6 +211,21 @@ def start_sliding_zone_demand(
     return _run(writer, checkpoint, available_now)
 
 
+def start_late_release_rows(stream: DataFrame, result: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Running count per release of all delivered rows and of those requested before the release month.
+
+    Every row counts, also repeats. The watermark tracks how far requests have
+    come; as the counts are kept per release and not per time window, a row
+    behind it still counts, however old its request is.
+    """
+    month = F.substring(X.hour_key(F.col("request_datetime")), 1, 7)
+    counts = stream.withColumn("requested", F.col("request_datetime").cast("timestamp")).withWatermark("requested", "31 days").groupBy("release_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(month < F.col("release_month")).alias("late")
+    )
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_replace_result(result))
+    return _run(writer, checkpoint, available_now)
+
+
 def start_weather_enriched_trips(
     stream: DataFrame, weather: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -242,6 +257,10 @@ def read_trips_by_condition(spark: SparkSession, result: str) -> DataFrame:
     return spark.read.parquet(result).select("condition", F.col("trips").cast("long"))
 
 
+def read_late_release_rows(spark: SparkSession, result: str) -> DataFrame:
+    return spark.read.parquet(result).select("release_month", "rows", "late")
+
+
 def read_hourly_demand(spark: SparkSession, result: str) -> DataFrame:
     return spark.read.parquet(result).select(
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),

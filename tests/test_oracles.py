@@ -15,9 +15,9 @@ import pytest
 from oracle import assert_same, duck
 from ridelake import jobs as J
 from ridelake.operators.quality import DataQualityError
-from ridelake.plans import analyses, audits, insights, lake_build, model, releases
+from ridelake.plans import analyses, audits, fleet, insights, lake_build, model, releases
 
-SQL_MODULES = (analyses, audits, insights, lake_build, model, releases)
+SQL_MODULES = (analyses, audits, fleet, insights, lake_build, model, releases)
 
 
 def _sql(name: str) -> str | None:

@@ -88,3 +88,12 @@ def test_running_aggregates(spark, tmp_path):
     ).awaitTermination()
     enriched = ST.read_weather_enriched_trips(spark, str(tmp_path / "sink")).collect()
     assert len(enriched) == 5 and sum(r.condition is None for r in enriched) == 2
+
+
+def test_late_rows_count_across_restarts(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "late"), str(tmp_path / "ck")
+    rows = [*_rows(), trip(datetime(2022, 1, 1), release="2023-03"), trip(datetime(2022, 1, 1), release="2023-03"), trip(datetime(2023, 4, 1), release="2023-03")]
+    for release in ("2023-01", "2023-02", "2023-03"):  # each run goes on from the checkpoint of the one before
+        _land(spark, rows, landing, release)
+        ST.start_late_release_rows(ST.release_stream(spark, landing, 1), out, ck).awaitTermination()
+    assert {tuple(r) for r in ST.read_late_release_rows(spark, out).collect()} == {("2023-01", 3, 0), ("2023-02", 3, 2), ("2023-03", 4, 2)}
