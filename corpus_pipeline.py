@@ -7,6 +7,8 @@ sources; the last one deals the rest into shards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,42 @@ from ridelake.llm.queries import SOURCE_SHARES
 from ridelake.operators.relational import checked_broadcast, checkpoint_dir, reliable_checkpoint
 
 
+USED = ("doc_id", "text", "lang", "source")
+# Bytes of documents that a Python worker gets at once, unless the session says otherwise.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keeps_columns(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """Carry all columns of the documents through a stage, whatever names the stage uses itself.
+
+    Also bounds the batches that Python workers get: ten thousand long documents do not fit a worker.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        if _BATCH_SETTING not in spark.conf.getAll:
+            spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+        names = {c: c if c in USED else f"carried_{i}" for i, c in enumerate(docs.columns)}
+        kept = stage(spark, docs.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()]), root)
+        return kept.select(*[F.col(name).alias(c) for c, name in names.items()])
+
+    return run
+
+
+@keeps_columns
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters and those far from every language of the labelled ones."""
+    """Drop documents without letters and those far from every language of the labelled ones.
+
+    Without a single labelled document, no language is known that a text could be far from, and all stay.
+    """
     model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs
     return language_id.identify_languages(docs, model).where("lang_accepted").select(*docs.columns)
 
 
+@keeps_columns
 def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones, and one of each repeated row."""
     groups = ngram_join.similar_groups(docs).groupBy(F.col("doc_id").alias("gone_id")).agg(F.bool_or(F.expr("component_id <=> doc_id")).alias("stays"))
@@ -35,12 +67,14 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return docs.join(repeated, same, "left_anti").union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
+@keeps_columns
 def free_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     marked = decontaminate.mark_contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
     return marked.where(~decontaminate.is_contaminated()).select(*docs.columns)
 
 
+@keeps_columns
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sample and repeat documents so that the sources get their target shares of the tokens."""
     mixture = mixing.fit_mixture(docs, docs, SOURCE_SHARES, domain_col="source", known_col="source")

@@ -24,6 +24,7 @@ from ridelake.llm import hashed_text as H
 DIMENSIONS = 1 << 12
 UNKNOWN = "und"
 _CHUNK = 1 << 20
+_ROWS = 128  # texts whose vectors are in memory at once
 
 # Letters of lower-cased text as they are, any other ASCII character as a blank.
 _LETTERS = bytes(b if b >= 0x80 or 97 <= b <= 122 else 0x20 for b in range(256))
@@ -110,8 +111,8 @@ def _nearest(text: pa.Array, model: Centroids) -> tuple[np.ndarray, np.ndarray,
     if not model.languages:
         return np.zeros(len(text), np.int64), np.zeros(len(text)), np.zeros(len(text), bool)
     best, score, accepted = [], [], []
-    for start in range(0, len(text), 512):
-        part = text.slice(start, 512)
+    for start in range(0, len(text), _ROWS):
+        part = text.slice(start, _ROWS)
         close = _vectors(part, model.weights) @ model.vectors.T
         first = close.argmax(axis=1)
         top = close[np.arange(len(part)), first]
@@ -127,8 +128,8 @@ def _nearest(text: pa.Array, model: Centroids) -> tuple[np.ndarray, np.ndarray,
 def _document_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(DIMENSIONS, np.int64)
     for chunk in (part for c in H.all_chunks(batches, "text") for part in H.chunks(c, "text", _CHUNK)):
-        for start in range(0, chunk.num_rows, 512):
-            total += (ngram_counts(chunk.column("text").slice(start, 512)) > 0).sum(axis=0)
+        for start in range(0, chunk.num_rows, _ROWS):
+            total += (ngram_counts(chunk.column("text").slice(start, _ROWS)) > 0).sum(axis=0)
     yield cell_counts.packed(total)
 
 
