@@ -149,7 +149,7 @@ def _profiler(n: int):
 
 def _levels(counts: DataFrame) -> np.ndarray:
     """How common each counter's n-grams are over all texts, in 256 levels."""
-    return np.minimum(255, np.log1p(cell_counts.total(counts, COUNTERS)) * 8).astype(np.uint64)
+    return np.minimum(255, np.log1p(cell_counts.total(counts, COUNTERS)) * 8).astype(np.uint8)
 
 
 def _prefixer(n: int, percent: int, levels):
@@ -159,7 +159,7 @@ def _prefixer(n: int, percent: int, levels):
         known: set[int] = set()
         for chunk in H.all_chunks(batches, "text"):
             values, bounds = H.shingle_sets(chunk.column("text"), n)
-            ranked = (levels.value[(values % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(55)) | (values >> np.uint64(9))
+            ranked = (levels.value[(values % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64) << np.uint64(55)) | (values >> np.uint64(9))
             keys, sizes = _keys(values, bounds), np.diff(bounds)
             lengths = np.where(sizes > 0, sizes - (sizes * percent + 99) // 100 + 1, 0)
             for i, (a, b, key) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), keys.tolist())):
