@@ -48,7 +48,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     prefixes = docs.select("text").mapInArrow(_prefixer(n, percent, levels), "bucket long, id long, size int, place int")
     shared = prefixes.repartition("bucket").sortWithinPartitions("bucket", "size", "id")
-    shared = reliable_checkpoint(shared.mapInArrow(shared_only, prefixes.schema).mapInArrow(_without_chance_meetings(percent), prefixes.schema))
+    shared = reliable_checkpoint(shared.mapInArrow(_without_chance_meetings(percent), prefixes.schema))
 
     first = reliable_checkpoint(sets.where("size > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("ranges").alias("ranges"), F.first("parity").alias("parity")))
 
@@ -98,13 +98,13 @@ def _may_link(x, y, least, greatest, percent: int):
 
 
 def _without_chance_meetings(percent: int):
-    """Of rows sorted by bucket, drop the buckets of just two sets that cannot be similar; most buckets are such.
+    """Of rows sorted by bucket, drop the buckets of a single set, and those of just two that cannot be similar; most are such.
 
     The first and last bucket of a batch may go on in another one and stay.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in shared_only(batches):
             bucket, size, place = (batch.column(c).to_numpy().astype(np.int64) for c in ("bucket", "size", "place"))
             starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if bucket.size else np.zeros(0, np.int64)
             one = starts[1:-1][np.diff(starts)[1:] == 2]
