@@ -21,6 +21,7 @@ from ridelake.plans import audits as AU
 from ridelake.plans import model as M
 from ridelake.sources import commits
 from ridelake.sources import lake as L
+from ridelake.sources import raw as R
 
 
 def build_lake(sources: dict[str, DataFrame], root: str) -> DataFrame:
@@ -47,6 +48,23 @@ def build_lake(sources: dict[str, DataFrame], root: str) -> DataFrame:
     return table_counts(trips_raw.sparkSession, root)
 
 
+def build_lake_from_files(spark: SparkSession, files: dict[str, str], root: str) -> DataFrame:
+    """Build the lake from delivered files; returns the rows and the NULL values of each table as stored.
+
+    ``files`` maps trip to a glob of Parquet files, and weather, location and hvl
+    to globs of headed CSV files.
+    """
+    required = {name: columns for name, (_, columns, _) in S.SOURCES.items()}
+    sources = {name: R.read_parquet(spark, path) if name == "trip" else R.read_csv_by_header(spark, path, required[name]) for name, path in files.items()}
+    build_lake(sources, root)
+    reports = []
+    for name in S.LAKE_TABLES:
+        table = L.read_table(spark, root, name)
+        nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in table.columns])
+        reports.append(table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), nulls.alias("null_cells")))
+    return reduce(lambda a, b: a.unionByName(b), reports)
+
+
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each of the five lake tables, as stored."""
     counts = [
