@@ -22,9 +22,13 @@ from ridelake.plans import fleet as FL
 from ridelake.plans import insights as I
 from ridelake.plans import lake_build as LB
 from ridelake.plans import lake_sql as LS
+from ridelake.plans import last_weather as LW
+from ridelake.plans import layout as LY
 from ridelake.plans import model as M
 from ridelake.plans import models as ML
 from ridelake.plans import releases as RE
+from ridelake.plans import reports as RP
+from ridelake.plans import summaries as SU
 from ridelake.plans import zone_graph as ZG
 from ridelake.sources import lake as L
 from ridelake.sources import raw as R
@@ -240,6 +244,32 @@ def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
     return FL.peak_trips_under_way(M.distinct_trips(R.read_trips(spark, root)) if stored is None else stored)
 
 
+def trips_with_last_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct raw trip with the weather last observed before its request."""
+    return LW.trips_with_last_weather(M.distinct_trips(R.read_trips(spark, root)), R.read_weather(spark, root))
+
+
+def monthly_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Store the trip table in a fresh lake folder, sum up its months and answer every range of months."""
+    lake_root = L.fresh_dir(spark, "lake")
+    LB.replace_trips(R.read_trips(spark, root), lake_root)
+    return SU.range_answers(SU.refresh_summaries(spark, lake_root))
+
+
+def clustered_trip_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Store the trip table in a fresh lake folder, arrange it by zone and time and report what lookups have to read."""
+    lake_root = L.fresh_dir(spark, "lake")
+    LB.replace_trips(R.read_trips(spark, root), lake_root)
+    return LY.cluster_trip_table(spark, lake_root)
+
+
+def lake_analysis_report(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lake in a fresh folder and answer the nine standing questions from its tables."""
+    lake_root = L.fresh_dir(spark, "lake")
+    LB.build_lake(_sources(spark, root), lake_root)
+    return RP.lake_analysis_report(spark, lake_root)
+
+
 # --- audits ------------------------------------------------------------------------
 
 

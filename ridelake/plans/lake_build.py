@@ -44,7 +44,7 @@ def build_lake(sources: dict[str, DataFrame], root: str) -> DataFrame:
     }
     for name, df in tables.items():
         L.write_table(df, root, name)
-    _replace_trips(trips_raw, root)
+    replace_trips(trips_raw, root)
     return table_counts(trips_raw.sparkSession, root)
 
 
@@ -76,7 +76,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
-def _replace_trips(raw: DataFrame, root: str) -> None:
+def replace_trips(raw: DataFrame, root: str) -> None:
     """Write the whole trip table. Its new ids void the record of deliveries and a change that was stopped."""
     spark = raw.sparkSession
     commits.void(spark, root)
@@ -90,7 +90,7 @@ def write_fact(raw: DataFrame, root: str) -> DataFrame:
     """Validate raw trips, write the trip table in year/month folders and read it back."""
     M.validate_trips(raw)
     AU.enforce_trip_schema(raw.sparkSession, raw)
-    _replace_trips(raw, root)
+    replace_trips(raw, root)
     return L.read_table(raw.sparkSession, root, "trip").select(*S.FACT_COLUMNS)
 
 

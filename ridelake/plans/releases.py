@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import schemas as S
@@ -65,7 +65,7 @@ def release_correction(corrected: DataFrame, release: str, root: str) -> DataFra
     elsewhere = record.where(F.col("release") != _number(release)).select("trip_id").join(checked_broadcast(dropped.select("trip_id")), "trip_id", "left_semi")
     gone = reliable_checkpoint(dropped.join(elsewhere.distinct(), "trip_id", "left_anti"))
     months = _months(gone.select("year", "month").union(fresh.select("year", "month")))
-    trips = _in_months(L.read_table(spark, root, "trip"), months).join(checked_broadcast(gone.select("trip_id")), "trip_id", "left_anti")
+    trips = L.read_table(spark, root, "trip").where(L.in_months(months)).join(checked_broadcast(gone.select("trip_id")), "trip_id", "left_anti")
     trips = trips.select(*S.STORED_TRIP_COLUMNS).unionByName(fresh)
     commits.commit(spark, root, ({"trip": trips} if months else {}) | _deliveries(found, fresh, release), months)
     return L.read_table(spark, root, "trip").groupBy("year", "month").agg(
@@ -142,11 +142,6 @@ def _months(rows: DataFrame) -> list[tuple[int, int]]:
     return [(r.year, r.month) for r in rows.select("year", "month").distinct().collect()]
 
 
-def _in_months(table: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
-    one: list[Column] = [F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)) for y, m in months]
-    return table.where(reduce(lambda a, b: a | b, one, F.lit(False)))
-
-
 def _compare(batch: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """The distinct trips of a release with the id of the equal stored trip, and those not stored yet as new rows.
 
@@ -160,7 +155,7 @@ def _compare(batch: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     else:
         start = stored.agg(F.coalesce(F.max("trip_id"), F.lit(0))).first()[0]
         requested = batch.select(F.year("request_datetime").alias("year"), F.month("request_datetime").alias("month"))
-        prior = M.as_delivered(_in_months(stored, _months(requested))).select(
+        prior = M.as_delivered(stored.where(L.in_months(_months(requested)))).select(
             *[F.col(c).alias(f"_stored_{c}") for c in S.TRIP_SOURCE_COLUMNS], F.col("trip_id").alias("stored_id"))
         own = {c: "_raw_originating_base_num" if c == "originating_base_num" else c for c in S.TRIP_SOURCE_COLUMNS}
         same = reduce(lambda a, b: a & b, [F.col(own[c]).eqNullSafe(F.col(f"_stored_{c}")) for c in own])
@@ -175,7 +170,7 @@ def _with_gained(spark: SparkSession, root: str, fresh: DataFrame) -> dict[str,
     if not months:
         return {}
     stored = L.stored_table(spark, root, "trip")
-    return {"trip": fresh if stored is None else _in_months(stored, months).select(*S.STORED_TRIP_COLUMNS).unionByName(fresh)}
+    return {"trip": fresh if stored is None else stored.where(L.in_months(months)).select(*S.STORED_TRIP_COLUMNS).unionByName(fresh)}
 
 
 def _deliveries(found: DataFrame, fresh: DataFrame, release: str) -> dict[str, DataFrame]:
@@ -190,8 +185,8 @@ def _calendar(batch: DataFrame, root: str) -> DataFrame:
     stored = L.stored_table(batch.sparkSession, root, "datetime")
     if stored is None:
         return new
-    new = reliable_checkpoint(new.join(_in_months(stored, _months(new)).select("datetime_id"), "datetime_id", "left_anti").select(*S.DATETIME_COLUMNS))
-    return _in_months(stored, _months(new)).unionByName(new)
+    new = reliable_checkpoint(new.join(stored.where(L.in_months(_months(new))).select("datetime_id"), "datetime_id", "left_anti").select(*S.DATETIME_COLUMNS))
+    return stored.where(L.in_months(_months(new))).unionByName(new)
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------

@@ -93,8 +93,14 @@ LAKE_TABLES = {
 TRIP_PARTITION_COLUMNS = ["year", "month"]
 # Beside them: which release delivered which trip.
 DELIVERIES = "trip_deliveries"
+# Sketches of each month's trips.
+SUMMARIES = "trip_summaries"
+# Months whose files are arranged by zone and time.
+LAYOUT = "trip_layout"
+# A staged table may name the file of each row in this column; the stored table then has those files.
+FILE_NUMBER = "_file_number"
 # Tables stored in one folder per value of these columns.
-PARTITION_COLUMNS = {"trip": TRIP_PARTITION_COLUMNS, "datetime": ["year", "month"], DELIVERIES: ["release"]}
+PARTITION_COLUMNS = {"trip": TRIP_PARTITION_COLUMNS, "datetime": ["year", "month"], DELIVERIES: ["release"], SUMMARIES: TRIP_PARTITION_COLUMNS}
 
 # Full schema of raw trip records as delivered in monthly release files; a file
 # stream needs it declared up front.

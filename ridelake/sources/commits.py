@@ -52,13 +52,21 @@ def void(spark: SparkSession, root: str) -> None:
 
 def _take_over(spark: SparkSession, root: str, staged: str, tables: list[str], emptied: list[tuple[int, int]]) -> None:
     for name in tables:
-        L.write_table(_staged(spark, staged, name), root, name, only_given_folders=True)
+        L.write_table(_in_files(_staged(spark, staged, name)), root, name, only_given_folders=True)
     for month in emptied:
         trips = L.read_table(spark, root, "trip").drop(*S.TRIP_PARTITION_COLUMNS)
         folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(S.TRIP_PARTITION_COLUMNS, month))
         spark.createDataFrame([], trips.schema).write.mode("overwrite").parquet(f"{L.table_dir(root, 'trip')}/{folder}")
 
 
+def _in_files(staged: DataFrame) -> DataFrame:
+    """Rows gathered by the file they are meant for, where the change says so."""
+    if S.FILE_NUMBER not in staged.columns:
+        return staged
+    files = staged.agg(F.max(S.FILE_NUMBER)).first()[0] + 1
+    return staged.repartitionById(files, F.col(S.FILE_NUMBER)).drop(S.FILE_NUMBER)
+
+
 def _staged(spark: SparkSession, staged: str, name: str) -> DataFrame | None:
     """A staged table, or None when the change had no rows for it."""
     return L.stored_table(spark, staged, name)

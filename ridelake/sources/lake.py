@@ -7,9 +7,10 @@ that filter on ``year``/``month`` only list and scan the folders they need.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import schemas as S
@@ -80,6 +81,18 @@ def read_trip_months(spark: SparkSession, root: str, from_month: str, to_month:
     return trips.where((ym >= fy * 100 + fm) & (ym <= ty * 100 + tm)).select(*S.FACT_COLUMNS)
 
 
+def in_months(months: list[tuple[int, int]]) -> Column:
+    """A filter on the folders of the given (year, month) pairs."""
+    one = [F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)) for y, m in months]
+    return reduce(lambda a, b: a | b, one, F.lit(False))
+
+
+def file_marks(spark: SparkSession, root: str) -> DataFrame:
+    """A value per month folder of the trip table that changes whenever one of its files does. Reads no column data."""
+    files = read_table(spark, root, "trip").select(*S.TRIP_PARTITION_COLUMNS, F.col("_metadata.file_name").alias("file")).distinct()
+    return files.groupBy(*S.TRIP_PARTITION_COLUMNS).agg(F.bit_xor(F.xxhash64("file")).alias("mark"))
+
+
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Expose the five lake tables to SQL as temporary views named after them."""
     names = []

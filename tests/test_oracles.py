@@ -15,9 +15,9 @@ import pytest
 from oracle import assert_same, duck
 from ridelake import jobs as J
 from ridelake.operators.quality import DataQualityError
-from ridelake.plans import analyses, audits, fleet, insights, lake_build, model, releases
+from ridelake.plans import analyses, audits, fleet, insights, lake_build, last_weather, model, releases, reports
 
-SQL_MODULES = (analyses, audits, fleet, insights, lake_build, model, releases)
+SQL_MODULES = (analyses, audits, fleet, insights, lake_build, last_weather, model, releases, reports)
 
 
 def _sql(name: str) -> str | None:
@@ -35,7 +35,8 @@ WITH_SQL = [n for n in JOBS if _sql(n)]
 
 # Jobs that check the trip source before writing and so must fail on NULL licences.
 VALIDATING = {"build_lake", "fact_trip", "lake_month_slice", "monthly_refresh", "lake_monthly_refresh",
-              "quarantine_invalid_trips", "source_quality_report", "trip_preview", "sql_over_views"}
+              "quarantine_invalid_trips", "source_quality_report", "trip_preview", "sql_over_views",
+              "lake_analysis_report"}
 
 
 def test_most_jobs_have_a_duckdb_statement():
