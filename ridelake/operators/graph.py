@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.relational import reliable_checkpoint
+from ridelake.sources.lake import written
 
 CHECKPOINT_EVERY = 5
 
@@ -92,36 +93,37 @@ def bfs_hops(edges: DataFrame, source) -> DataFrame:
     return seen
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 20) -> DataFrame:
-    """(node, community) by weighted label propagation on the undirected graph.
+def communities(edges: DataFrame) -> DataFrame:
+    """(node, community): groups whose nodes share more weight than their totals let expect.
 
-    Every node starts with its own id; each round it takes the label with the
-    largest total edge weight among its neighbours (ties: smallest label).
-    Stops when no label changes or after ``max_iter`` rounds.
+    Edges count in both directions. Every node starts as its own group. Two groups
+    gain from a merge when the weight between them exceeds the product of their
+    total weights over the weight of the graph, which is what chance would give
+    (the measure known as modularity). In each round every group picks the partner
+    of largest gain for their size, and pairs that pick each other merge. Gains of
+    separate pairs add up, and the best pair of all always merges, so the rounds
+    end by themselves when no merge gains anything. Measured by size, small groups
+    do not all wait for the largest one, which keeps the rounds few. A community is
+    named after its smallest node.
     """
-    und = (
-        edges.where(F.col("src") != F.col("dst"))
-        .select("src", "dst", "weight")
-        .union(edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-        .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("w"))
-    )
-    und = reliable_checkpoint(und)
-    nodes = graph_nodes(edges)
-    labels = reliable_checkpoint(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
-        scores = und.join(labels.select(F.col("node").alias("dst"), "label"), "dst").groupBy("src", "label").agg(
-            F.sum("w").alias("s")
-        )
-        best = scores.groupBy("src").agg(F.max(F.struct(F.col("s"), (-F.col("label")).alias("neg"))).alias("b")).select(
-            F.col("src").alias("node"), (-F.col("b.neg")).alias("new_label")
-        )
-        new = labels.join(best, "node", "left").select(
-            "node", F.coalesce(F.col("new_label"), F.col("label")).alias("label"), F.col("label").alias("_old")
-        )
-        new = reliable_checkpoint(new)
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("community"))
+    ends = F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")), F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))
+    links = written(edges.select("weight", F.inline(ends)).groupBy("a", "b").agg(F.sum("weight").alias("w")))
+    members = written(graph_nodes(edges).select("node", F.col("node").alias("community")))
+    whole = links.agg(F.coalesce(F.sum("w"), F.lit(0.0))).first()[0]
+    while True:
+        totals = links.groupBy("a").agg(F.sum("w").alias("total"))
+        gain = F.col("w") - F.col("total_a") * F.col("total_b") / F.lit(whole)
+        gains = links.where("a <> b").join(totals.withColumnRenamed("total", "total_a"), "a").join(
+            totals.select(F.col("a").alias("b"), F.col("total").alias("total_b")), "b").withColumn("gain", gain).where("gain > 0")
+        pair = F.struct((F.col("gain") / F.sqrt(F.col("total_a") * F.col("total_b"))).alias("for_size"), (-F.least("a", "b")).alias("low"), (-F.greatest("a", "b")).alias("high"))
+        picks = gains.groupBy("a").agg(F.max(pair).alias("pick")).groupBy("pick").agg(F.count(F.lit(1)).alias("sides"))
+        merges = written(picks.where("sides = 2").select((-F.col("pick.high")).alias("old"), (-F.col("pick.low")).alias("new")))
+        if merges.isEmpty():
+            return members
+        links = written(_renamed(_renamed(links, "a", merges), "b", merges).groupBy("a", "b").agg(F.sum("w").alias("w")))
+        members = written(_renamed(members, "community", merges))
+
+
+def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Rows whose group was merged take the new group's name."""
+    return rows.join(merges, F.col(column) == F.col("old"), "left").withColumn(column, F.coalesce("new", column)).drop("old", "new")

@@ -27,7 +27,6 @@ def demand_features(trips: DataFrame, weather: DataFrame) -> DataFrame:
         "trips",
         F.substring("weather_id", 12, 2).cast("int").alias("hour"),
         F.dayofweek(F.to_date("date")).alias("dow"),
-        F.datediff(F.to_date("date"), F.lit("2023-01-01")).cast("double").alias("day"),
         F.coalesce(is_wet(F.col("condition")), F.lit(False)).cast("double").alias("wet"),
     )
 
@@ -35,9 +34,9 @@ def demand_features(trips: DataFrame, weather: DataFrame) -> DataFrame:
 def hourly_demand_model(trips: DataFrame, weather: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Predict trips per weather hour for hours dated on or after ``cutoff``.
 
-    The model scales the weekday-and-hour profile of the training period by a
-    linear trend in time and adjusts for rain: a linear regression on
-    (profile, profile x day, day, wet). Predictions are clipped at zero.
+    Demand follows the mean of its weekday and hour in the training period, and
+    wet hours depart from it in proportion: a linear regression on profile and
+    profile x wet through the origin. Predictions are clipped at zero.
     """
     rows = demand_features(trips, weather)
     train = rows.where(F.col("date") < cutoff)
@@ -46,11 +45,11 @@ def hourly_demand_model(trips: DataFrame, weather: DataFrame, cutoff: str = CUTO
 
     def prepare(df: DataFrame) -> DataFrame:
         return df.join(profile, ["dow", "hour"], "left").fillna(0.0, ["profile"]).withColumn(
-            "profile_day", F.col("profile") * F.col("day")
+            "profile_wet", F.col("profile") * F.col("wet")
         )
 
-    assembler = VectorAssembler(inputCols=["profile", "profile_day", "day", "wet"], outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="trips", regParam=0.0).fit(
+    assembler = VectorAssembler(inputCols=["profile", "profile_wet"], outputCol="features")
+    model = LinearRegression(featuresCol="features", labelCol="trips", fitIntercept=False).fit(
         assembler.transform(prepare(train))
     )
     scored = model.transform(assembler.transform(prepare(test)))

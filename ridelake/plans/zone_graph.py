@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators import graph as G
+from ridelake.operators.relational import reliable_checkpoint
 
 
 def zone_edges(trips: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def zone_edges(trips: DataFrame) -> DataFrame:
 
 def zone_flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of every zone in the flow graph (unknown zone ids included)."""
-    ranks = G.pagerank(zone_edges(trips), damping=damping)
+    ranks = G.pagerank(reliable_checkpoint(zone_edges(trips)), damping=damping)
     return ranks.select(F.col("node").cast("long").alias("location_id"), F.col("rank").cast("double"))
 
 
@@ -32,14 +33,13 @@ def zone_hops_from_hub(trips: DataFrame, hub: int = 88) -> DataFrame:
 
 
 def zone_flow_communities(trips: DataFrame) -> DataFrame:
-    """Communities of zones that trade many trips among themselves (weighted label propagation).
+    """Communities of zones that trade more trips among themselves than their totals let expect.
 
-    Columns: location_id, community (the smallest-id label the zone settled
-    on), zones (members of the community) and internal_share (share of the
+    Columns: location_id, community (its smallest zone id), zones (members of the community) and internal_share (share of the
     community's trip ends that stay inside it).
     """
-    edges = zone_edges(trips)
-    labels = G.label_propagation(edges).select(F.col("node").alias("location_id"), "community")
+    edges = reliable_checkpoint(zone_edges(trips))
+    labels = G.communities(edges).select(F.col("node").alias("location_id"), "community")
     size = labels.groupBy("community").agg(F.count(F.lit(1)).cast("long").alias("zones"))
     src = labels.select(F.col("location_id").alias("src"), F.col("community").alias("c_src"))
     dst = labels.select(F.col("location_id").alias("dst"), F.col("community").alias("c_dst"))

@@ -36,6 +36,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The rows as a table in the work folder.
+
+    Loops that join their own results use this instead of a checkpoint, which
+    keeps Spark's size estimate of the plan behind it: that estimate multiplies
+    with each join until planning takes longer than the work.
+    """
+    path = fresh_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{S.LAKE_TABLES.get(name, name)}"
 
