@@ -54,6 +54,11 @@ def test_phrases_match_a_plain_count(spark, rows, monkeypatch, longest, least, t
     assert len(found) == len(got) and got == want and {w[0] for w in want} >= {"xx", "yy", "und", ""}
 
 
+def test_names_of_languages_are_words_too(spark):
+    rows = [("en. en passant. " * 12, "de", 0), ("de. de facto. " * 15, "en", 1)] * 2
+    assert {tuple(r) for r in phrases.collocations(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()} == expected(rows, 3, 10, 2000)
+
+
 def test_no_rows_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
