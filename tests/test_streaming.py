@@ -97,3 +97,15 @@ def test_late_rows_count_across_restarts(spark, tmp_path):
         _land(spark, rows, landing, release)
         ST.start_late_release_rows(ST.release_stream(spark, landing, 1), out, ck).awaitTermination()
     assert {tuple(r) for r in ST.read_late_release_rows(spark, out).collect()} == {("2023-01", 3, 0), ("2023-02", 3, 2), ("2023-03", 4, 2)}
+
+
+def test_fact_append_computes_a_batch_once(spark, tmp_path):
+    batch, seen = trips_df(spark, _rows()).select(*S.TRIP_SOURCE_COLUMNS).distinct(), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            seen.add(part.num_rows)
+            yield part
+
+    ST.append_fact_batch(batch.mapInArrow(counted, batch.schema), str(tmp_path / "trip"), 0)
+    assert seen.value == batch.count()
