@@ -109,3 +109,18 @@ def test_fact_append_computes_a_batch_once(spark, tmp_path):
 
     ST.append_fact_batch(batch.mapInArrow(counted, batch.schema), str(tmp_path / "trip"), 0)
     assert seen.value == batch.count()
+
+
+def test_state_has_a_few_partitions_for_each_core(spark, tmp_path):
+    landing, before = str(tmp_path / "landing"), spark.conf.get("spark.sql.shuffle.partitions")
+    _land(spark, _rows(), landing, "2023-01")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        query = ST.start_hourly_demand(ST.release_stream(spark, landing), str(tmp_path / "hourly"), str(tmp_path / "ck"))
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    states = [s for p in query.recentProgress for s in p["stateOperators"]]
+    assert states and all(s["numShufflePartitions"] <= 2 * spark.sparkContext.defaultParallelism for s in states)
+    assert all(any(name.startswith("rocksdb") for name in s["customMetrics"]) for s in states)
