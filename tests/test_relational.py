@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 from pyspark.sql import functions as F
 
 from ridelake.operators import relational as R
@@ -61,3 +64,17 @@ def test_checked_broadcast_bounds_estimated_bytes(spark):
     assert "broadcast" not in plan
     plan = R.checked_broadcast(df, max_bytes=200 * R.row_width(df))._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" in plan
+
+
+def test_checkpoint_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+
+    before = files()
+    rows = R.reliable_checkpoint(spark.range(1000).repartition(4, "id"))
+    deadline = time.monotonic() + 20
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - before and rows.count() == 1000
