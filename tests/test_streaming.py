@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -124,3 +124,23 @@ def test_state_has_a_few_partitions_for_each_core(spark, tmp_path):
     states = [s for p in query.recentProgress for s in p["stateOperators"]]
     assert states and all(s["numShufflePartitions"] <= 2 * spark.sparkContext.defaultParallelism for s in states)
     assert all(any(name.startswith("rocksdb") for name in s["customMetrics"]) for s in states)
+
+
+def test_sliding_windows_keep_each_slot_once(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "sliding")
+    times = [datetime(2023, 1, 5, 13, 0), datetime(2023, 1, 5, 13, 9), datetime(2023, 1, 5, 13, 10), datetime(2023, 1, 5, 13, 29)]
+    _land(spark, [trip(t, release="2023-01") for t in [*times, times[0]]], landing, "2023-01")
+    query = ST.start_sliding_zone_demand(ST.release_stream(spark, landing), out, str(tmp_path / "ck"))
+    query.awaitTermination()
+    want = {}
+    for t in times:
+        first = t.replace(minute=t.minute // 10 * 10)
+        for k in range(3):
+            start = first - timedelta(minutes=10 * k)
+            want[start] = want.get(start, 0) + 1
+    got = ST.read_sliding_zone_demand(spark, out).collect()
+    assert {r.window_start: r.trips for r in got} == want and len(got) == len(want)
+    assert all(r.window_end - r.window_start == timedelta(minutes=30) and r.PULocationID == 1 for r in got)
+    # Four distinct trips and the three slots they fall into.
+    states = query.recentProgress[0]["stateOperators"]
+    assert sorted(s["numRowsTotal"] for s in states) == [3, 4]
