@@ -13,7 +13,9 @@ Grains:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake import schemas as S
@@ -123,6 +125,20 @@ def distinct_trips(raw: DataFrame) -> DataFrame:
     return raw.select(*S.TRIP_SOURCE_COLUMNS).distinct()
 
 
+def trip_digest(columns: Sequence[str] = S.TRIP_SOURCE_COLUMNS) -> Column:
+    """SHA-256 of the 20 source columns, named in their order by ``columns``: the same for equal trips, NULLs equal.
+
+    Jobs that compare trips sort, shuffle and keep these 32 bytes instead of the whole record.
+    """
+    values = []
+    for name, kind in zip(columns, S.TRIP_SOURCE_TYPES.values()):
+        value = F.col(name).cast(kind)
+        if kind == "double":
+            value = F.when(value == 0, 0.0).otherwise(value)  # -0.0 equals 0.0
+        values.append(value.cast("string"))
+    return F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
+
+
 def with_trip_keys(trips: DataFrame, keep_raw_base: bool = False) -> DataFrame:
     """Fill a missing originating base from the dispatching base, add the weather hour key and partitions."""
     cols = []
