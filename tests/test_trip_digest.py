@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake import schemas as S
 from ridelake.plans import model as M
+from ridelake.streaming import trips as ST
 from rows import trip, trips_df
 
 
@@ -17,3 +18,11 @@ def test_digests_are_equal_just_for_equal_trips(spark):
     zero, minus = (df.limit(1).withColumn("tolls", F.lit(v)) for v in (0.0, -0.0))
     rows = df.unionByName(zero).unionByName(minus).select(*S.TRIP_SOURCE_COLUMNS)
     assert rows.select(M.trip_digest()).distinct().count() == rows.distinct().count()
+
+
+def test_a_trip_without_request_time_is_stored_once(spark, tmp_path):
+    batch, table = trips_df(spark, [trip(datetime(2023, 1, 5), release="2023-01")]), str(tmp_path / "dedup")
+    batch = batch.withColumn("request_datetime", F.lit(None).cast("timestamp_ntz"))
+    for _ in range(2):
+        ST.append_dedup_batch(batch, table)
+    assert spark.read.parquet(table).count() == 1
