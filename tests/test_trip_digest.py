@@ -20,6 +20,16 @@ def test_digests_are_equal_just_for_equal_trips(spark):
     assert rows.select(M.trip_digest()).distinct().count() == rows.distinct().count()
 
 
+def test_state_keeps_a_digest_of_each_trip(spark, tmp_path):
+    landing, ck = str(tmp_path / "landing"), str(tmp_path / "ck")
+    trips_df(spark, [trip(datetime(2023, 1, 5, 13, 10), release="2023-01")]).write.parquet(landing)
+    ST.start_hourly_demand(ST.release_stream(spark, landing), str(tmp_path / "hourly"), ck).awaitTermination()
+    stores = spark.read.format("state-metadata").load(ck).where("operatorName = 'dedupe'")
+    assert stores.count() == 1
+    keys = spark.read.format("statestore").option("operatorId", stores.first().operatorId).load(ck).select("key.*")
+    assert [f.dataType.simpleString() for f in keys.schema] == ["binary"] and keys.count() == 1
+
+
 def test_a_trip_without_request_time_is_stored_once(spark, tmp_path):
     batch, table = trips_df(spark, [trip(datetime(2023, 1, 5), release="2023-01")]), str(tmp_path / "dedup")
     batch = batch.withColumn("request_datetime", F.lit(None).cast("timestamp_ntz"))
