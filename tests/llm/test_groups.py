@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 
+from ridelake.llm import cell_counts
+from ridelake.llm import ngram_join as N
 from ridelake.llm.components import connected_components
 from ridelake.llm.line_dedup import drop_repeated_lines
 from ridelake.llm.ngram_join import similar_groups
@@ -133,3 +136,14 @@ def test_linked_vectors_match_all_pairs(spark):
     assert np.mean([found[i]["component_id"] == low[i] for i in range(len(rows))]) > 0.98
     for i, _, _ in odd:
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
+
+
+def test_frequency_levels_leave_the_tasks_as_single_bytes(spark):
+    counts = np.arange(N.COUNTERS, dtype=np.int64)
+    parts = spark.createDataFrame(list(zip(range(cell_counts.PARTS), cell_counts.pack(counts))), cell_counts.SCHEMA)
+    tracemalloc.start()
+    levels = N._levels(parts.union(parts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (levels == np.minimum(255, np.log1p(2 * counts) * 8).astype(np.uint8)).all()
+    assert peak < 8 * N.COUNTERS  # less than the sums themselves take
