lake_monthly_refresh: take the calendar from the compared trips, filter weather first

Symptom: each load read its release two more times to add the new timestamps to the calendar, and parsed all weather observations to keep one month of them.
Evidence: over 19,000 trips in twelve releases, 2,472,728 rows read and 10.4 MB shuffled; the calendar's second pass repeated the explode and the distinct of the first.
Fix: build the calendar once per load from the distinct trips that the comparison has already stored, and filter the observations by date before they are parsed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3568 -> 2986 s, shuffle 8.04 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 10.21 -> 7.52 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10387 -> 7717 s, shuffle 46.66 -> 38.20 GB, spill 6.65 -> 6.65 GB, read 52.71 -> 36.73 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 839 -> 973 MB; with hot keys, at 1 GB of input CPU 3512 -> 3088 s, shuffle 8.04 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 8.61 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -87,12 +87,12 @@ def lake_monthly_refresh(sources: dict[str, DataFrame], release: str, root: str)
     AU.enforce_trip_schema(spark, batch)
     commits.finish(spark, root)
     found, fresh = _compare(batch, root)
-    weather = M.weather_table(sources["weather"], validate=False).where(F.col("date").startswith(release))
+    weather = M.weather_table(sources["weather"].where(F.col("date").startswith(release)), validate=False)
     stored = L.stored_table(spark, root, "weather")
     if stored is not None:
         weather = stored.where(~F.col("date").startswith(release)).unionByName(weather)
     commits.commit(spark, root, _with_gained(spark, root, fresh) | _deliveries(found, fresh, release) | {
-        "datetime": _calendar(batch, root), "weather": weather,
+        "datetime": _calendar(found, root), "weather": weather,
         "location": M.location_table(sources["location"], validate=False), "hvl": M.licence_table(sources["hvl"], validate=False)})
     return LB.table_counts(spark, root)
 
@@ -179,13 +179,13 @@ def _deliveries(found: DataFrame, fresh: DataFrame, release: str) -> dict[str, D
     return {S.DELIVERIES: known.union(fresh.select("trip_id", "year", "month")).withColumn("release", F.lit(_number(release)))}
 
 
-def _calendar(batch: DataFrame, root: str) -> DataFrame:
-    """The months of the calendar that gain timestamps, with all their rows."""
-    new = M.datetime_table(batch)
-    stored = L.stored_table(batch.sparkSession, root, "datetime")
+def _calendar(found: DataFrame, root: str) -> DataFrame:
+    """The months of the calendar that gain timestamps from a release's distinct trips, with all their rows."""
+    stored = L.stored_table(found.sparkSession, root, "datetime")
     if stored is None:
-        return new
-    new = reliable_checkpoint(new.join(stored.where(L.in_months(_months(new))).select("datetime_id"), "datetime_id", "left_anti").select(*S.DATETIME_COLUMNS))
+        return M.datetime_table(found)
+    delivered = reliable_checkpoint(M.datetime_table(found))
+    new = reliable_checkpoint(delivered.join(stored.where(L.in_months(_months(delivered))).select("datetime_id"), "datetime_id", "left_anti").select(*S.DATETIME_COLUMNS))
     return stored.where(L.in_months(_months(new))).unionByName(new)
 
 

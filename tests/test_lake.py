@@ -234,3 +234,28 @@ def test_lake_refresh_is_finished_after_a_stop_at_any_table(spark, root, tmp_pat
     for name in S.LAKE_TABLES:
         want, got = (L.read_table(spark, r, name).drop("trip_id") for r in (whole, root))
         assert want.exceptAll(got.select(*want.columns)).count() == 0 and want.count() == got.count() == log["2023-03", name]
+
+
+def test_lake_refresh_reads_a_release_no_more_for_its_calendar(spark, root, tmp_path, monkeypatch):
+    late = trip(datetime(2023, 1, 5, 13, 10), release="2023-02", dropoff_datetime=None)
+    rows = [*_trip_rows(), late, late, trip(datetime(2023, 2, 3), release="2023-02") | {"request_datetime": None, "pickup_datetime": None}]
+    sources, read, build = _sources(spark, rows), [], M.datetime_table
+    sources["trip"].write.parquet(str(tmp_path / "raw"))
+    sources["trip"] = spark.read.parquet(str(tmp_path / "raw"))
+    monkeypatch.setattr(M, "datetime_table", lambda trips: read.extend(trips.inputFiles()) or build(trips))
+    RE.load_lake_releases(sources, root)
+    assert read == []
+    want, got = build(sources["trip"]), L.read_table(spark, root, "datetime")
+    assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
+
+
+def test_lake_refresh_parses_the_weather_of_its_month_only(spark, root, monkeypatch):
+    sources, parsed, build = _sources(spark, _trip_rows()), [], M.weather_table
+    twice = [obs("2023-02-01", "12:51 AM", cond="Rain"), obs("2023-02-01", "12:05 AM", cond=None), obs("2023-02-30", "1:00 AM"), obs("2023-02-02", None), obs(None, "1:00 AM")]
+    sources["weather"] = sources["weather"].union(weather_df(spark, twice))
+    monkeypatch.setattr(M, "weather_table", lambda seen, **options: parsed.append({r.date for r in seen.collect()}) or build(seen, **options))
+    monkeypatch.setattr(RE.Q, "enforce", lambda report: report)  # observations without a date are refused; here they show that none is parsed
+    RE.lake_monthly_refresh(sources, "2023-02", root)
+    assert parsed == [{"2023-02-01", "2023-02-02", "2023-02-30"}]
+    want, got = build(sources["weather"], validate=False).where("date like '2023-02%'"), L.read_table(spark, root, "weather")
+    assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
