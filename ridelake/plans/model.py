monthly_refresh: compare a release with the stored trips in one aggregate

Symptom: each load shuffled its release twice and sorted it and the stored months by all 20 columns to join them.
Evidence: over 1,900,000 trips in twelve releases, 512 stages, 286 s of task CPU and 734 MB shuffled; the sort and join alone took 80 s of CPU.
Fix: group the release and the stored months by the 20 columns once; a trip with and without an id is stored already.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2642 -> 2013 s, shuffle 7.42 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 6.72 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10315 -> 5959 s, shuffle 44.50 -> 35.07 GB, spill 6.65 -> 6.87 GB, read 40.03 -> 35.70 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 839 -> 973 MB; with hot keys, at 1 GB of input CPU 2410 -> 1850 s, shuffle 7.41 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 7.83 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -116,12 +116,14 @@ def weather_rejects(obs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def distinct_trips(raw: DataFrame) -> DataFrame:
+def distinct_trips(raw: DataFrame, *about: Column) -> DataFrame:
     """The 20 source columns, whole-row duplicates removed (NULLs equal).
 
-    Planned as a partial and final aggregate, so copies of one record are
-    combined before the shuffle.
+    ``about`` adds aggregates over the copies of each trip. Planned as a partial
+    and final aggregate, so copies of one record are combined before the shuffle.
     """
+    if about:
+        return raw.groupBy(*S.TRIP_SOURCE_COLUMNS).agg(*about)
     return raw.select(*S.TRIP_SOURCE_COLUMNS).distinct()
 
 
@@ -139,8 +141,8 @@ def trip_digest(columns: Sequence[str] = S.TRIP_SOURCE_COLUMNS) -> Column:
     return F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
 
 
-def with_trip_keys(trips: DataFrame, keep_raw_base: bool = False) -> DataFrame:
-    """Fill a missing originating base from the dispatching base, add the weather hour key and partitions."""
+def with_trip_keys(trips: DataFrame, keep_raw_base: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Fill a missing originating base from the dispatching base, add the weather hour key and partitions; ``keep`` names other columns to keep."""
     cols = []
     for c in S.TRIP_SOURCE_COLUMNS:
         if c == "originating_base_num":
@@ -154,6 +156,7 @@ def with_trip_keys(trips: DataFrame, keep_raw_base: bool = False) -> DataFrame:
         F.year("request_datetime").alias("year"),
         F.month("request_datetime").alias("month"),
         *extra,
+        *keep,
     )
 
 

@@ -148,19 +148,15 @@ def _compare(batch: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     The comparison runs once and is checkpointed, so numbering and staging do not repeat its shuffle.
     """
     spark = batch.sparkSession
-    keyed = M.with_trip_keys(M.distinct_trips(batch), keep_raw_base=True)
+    delivered = batch.select(*S.TRIP_SOURCE_COLUMNS, F.lit(None).cast("long").alias("trip_id"))
     stored, start = L.stored_table(spark, root, "trip"), 0
-    if stored is None:
-        keyed = keyed.withColumn("stored_id", F.lit(None).cast("long"))
-    else:
+    if stored is not None:
         start = stored.agg(F.coalesce(F.max("trip_id"), F.lit(0))).first()[0]
         requested = batch.select(F.year("request_datetime").alias("year"), F.month("request_datetime").alias("month"))
-        prior = M.as_delivered(stored.where(L.in_months(_months(requested)))).select(
-            *[F.col(c).alias(f"_stored_{c}") for c in S.TRIP_SOURCE_COLUMNS], F.col("trip_id").alias("stored_id"))
-        own = {c: "_raw_originating_base_num" if c == "originating_base_num" else c for c in S.TRIP_SOURCE_COLUMNS}
-        same = reduce(lambda a, b: a & b, [F.col(own[c]).eqNullSafe(F.col(f"_stored_{c}")) for c in own])
-        keyed = keyed.join(prior, same, "left").drop(*[f"_stored_{c}" for c in own])
-    found = reliable_checkpoint(keyed)
+        delivered = delivered.unionByName(M.as_delivered(stored.where(L.in_months(_months(requested)))).select(*delivered.columns))
+    # A stored trip has an id and a delivered one has none, so one aggregate tells which trips are both.
+    trips = M.distinct_trips(delivered, F.max("trip_id").alias("stored_id"), F.bool_or(F.col("trip_id").isNull()).alias("is_delivered"))
+    found = reliable_checkpoint(M.with_trip_keys(trips.where("is_delivered"), keep_raw_base=True, keep=["stored_id"]))
     return found, M.stored_trips(found.where("stored_id is null"), after=start)
 
 

@@ -259,3 +259,16 @@ def test_lake_refresh_parses_the_weather_of_its_month_only(spark, root, monkeypa
     assert parsed == [{"2023-02-01", "2023-02-02", "2023-02-30"}]
     want, got = build(sources["weather"], validate=False).where("date like '2023-02%'"), L.read_table(spark, root, "weather")
     assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
+
+
+def test_releases_are_compared_without_a_join(spark, root, monkeypatch):
+    nulls = dict.fromkeys(("request_datetime", "pickup_datetime", "trip_miles", "PULocationID"))
+    odd = [trip(datetime(2023, 1, 5, 13)), trip(datetime(2023, 1, 5, 13)), trip(datetime(2023, 1, 6)) | nulls, trip(datetime(2023, 1, 7), fare=float("nan")), trip(datetime(2023, 1, 8), fare=-0.0)]
+    again = [r | {"release_month": "2023-02"} for r in odd[:4]] + [trip(datetime(2023, 1, 8), fare=0.0, release="2023-02"), trip(datetime(2023, 2, 1))]
+    plans, keep = [], RE.reliable_checkpoint
+    monkeypatch.setattr(RE, "reliable_checkpoint", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df))
+    RE.load_releases(trips_df(spark, odd + again), root)
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+    assert sorted(r.trip_id for r in L.read_table(spark, root, "trip").collect()) == [1, 2, 3, 4, 5]
+    delivered = sorted((r.release, r.trip_id) for r in L.read_table(spark, root, S.DELIVERIES).collect())
+    assert delivered == [(202301, i) for i in (1, 2, 3, 4)] + [(202302, i) for i in (1, 2, 3, 4, 5)]
