release_correction: find months and the highest trip id in scans that run anyway

Symptom: each load read its release once more for the months of its requests, all stored ids for the highest one, and the staged trips for months that only a correction can empty.
Evidence: over 19,000 trips in twelve releases and a correction, 535 stages and 1,034,287 rows read.
Fix: note the request months while the release is checked and the highest id while trips are compared. Only files with a higher id are then read, and staged months are listed only if the change may empty some.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2891 -> 2099 s, shuffle 8.08 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 7.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10430 -> 7127 s, shuffle 48.51 -> 38.15 GB, spill 8.23 -> 7.56 GB, read 44.88 -> 40.22 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 2767 -> 2183 s, shuffle 8.08 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 9.34 -> 8.55 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import schemas as S
@@ -36,9 +36,10 @@ def monthly_refresh(raw: DataFrame, release: str, root: str) -> DataFrame:
     rewritten. Returns trips per (year, month).
     """
     spark = raw.sparkSession
-    batch = _checked(raw.where(F.col("release_month") == F.lit(release)))
+    batch = raw.where(F.col("release_month") == F.lit(release))
+    requested = _checked(batch)
     commits.finish(spark, root)
-    found, fresh = _compare(batch, root)
+    found, fresh = _compare(batch, requested, root)
     commits.commit(spark, root, _with_gained(spark, root, fresh) | _deliveries(found, fresh, release))
     return month_counts(spark, root)
 
@@ -53,13 +54,13 @@ def release_correction(corrected: DataFrame, release: str, root: str) -> DataFra
     release is not among them. Returns trips and fares per (year, month).
     """
     spark = corrected.sparkSession
-    _checked(corrected)
+    requested = _checked(corrected)
     commits.finish(spark, root)
     record = L.stored_table(spark, root, S.DELIVERIES)
     loaded = record.where(F.col("release") == _number(release)) if record is not None else None
     if loaded is None or loaded.isEmpty():
         raise ValueError(f"Release {release} has not been loaded into {root}")
-    found, fresh = _compare(corrected, root)
+    found, fresh = _compare(corrected, requested, root)
     dropped = reliable_checkpoint(loaded.join(found.where("stored_id is not null").select(F.col("stored_id").alias("trip_id")), "trip_id", "left_anti"))
     # Few trips are withdrawn, so the record of the other releases is only filtered, not shuffled.
     elsewhere = record.where(F.col("release") != _number(release)).select("trip_id").join(checked_broadcast(dropped.select("trip_id")), "trip_id", "left_semi")
@@ -83,10 +84,11 @@ def lake_monthly_refresh(sources: dict[str, DataFrame], release: str, root: str)
     """
     spark = sources["trip"].sparkSession
     batch = sources["trip"].where(F.col("release_month") == F.lit(release))
-    Q.enforce(AU.source_quality_report(sources | {"trip": batch}))
+    observed, requested = _with_months(batch)
+    Q.enforce(AU.source_quality_report(sources | {"trip": observed}))
     AU.enforce_trip_schema(spark, batch)
     commits.finish(spark, root)
-    found, fresh = _compare(batch, root)
+    found, fresh = _compare(batch, requested, root)
     weather = M.weather_table(sources["weather"].where(F.col("date").startswith(release)), validate=False)
     stored = L.stored_table(spark, root, "weather")
     if stored is not None:
@@ -126,10 +128,24 @@ def month_counts(spark: SparkSession, root: str) -> DataFrame:
     return L.read_table(spark, root, "trip").groupBy("year", "month").agg(F.count(F.lit(1)).cast("long").alias("trips"))
 
 
-def _checked(batch: DataFrame) -> DataFrame:
-    M.validate_trips(batch)
+def _checked(batch: DataFrame) -> Observation:
+    """Check a release; returns the months of its requests, which the same scan finds."""
+    observed, requested = _with_months(batch)
+    M.validate_trips(observed)
     AU.enforce_trip_schema(batch.sparkSession, batch)
-    return batch
+    return requested
+
+
+def _with_months(batch: DataFrame) -> tuple[DataFrame, Observation]:
+    """A release that notes the months of its requests when it is read as a whole.
+
+    One whose request times are missing or of another type is left as it is, for the checks to refuse.
+    """
+    requested = Observation()
+    if dict(batch.dtypes).get("request_datetime") != S.TRIP_SOURCE_TYPES["request_datetime"]:
+        return batch, requested
+    month = F.struct(F.year("request_datetime").alias("year"), F.month("request_datetime").alias("month"))
+    return batch.observe(requested, F.collect_set(month).alias("months")), requested
 
 
 def _number(release: str) -> int:
@@ -142,24 +158,30 @@ def _months(rows: DataFrame) -> list[tuple[int, int]]:
     return [(r.year, r.month) for r in rows.select("year", "month").distinct().collect()]
 
 
-def _compare(batch: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+def _compare(batch: DataFrame, requested: Observation, root: str) -> tuple[DataFrame, DataFrame]:
     """The distinct trips of a release with the id of the equal stored trip, and those not stored yet as new rows.
 
     The comparison runs once and is checkpointed, so numbering and staging do not repeat its shuffle.
     """
     spark = batch.sparkSession
     delivered = batch.select(*S.TRIP_SOURCE_COLUMNS, F.lit(None).cast("long").alias("trip_id"))
-    stored, start = L.stored_table(spark, root, "trip"), 0
+    stored, compared = L.stored_table(spark, root, "trip"), Observation()
     if stored is not None:
-        start = stored.agg(F.coalesce(F.max("trip_id"), F.lit(0))).first()[0]
-        requested = batch.select(F.year("request_datetime").alias("year"), F.month("request_datetime").alias("month"))
-        delivered = delivered.unionByName(M.as_delivered(stored.where(L.in_months(_months(requested)))).select(*delivered.columns))
+        months = [(m.year, m.month) for m in requested.get["months"]]
+        earlier = stored.where(L.in_months(months)).observe(compared, F.max("trip_id").alias("highest_id"))
+        delivered = delivered.unionByName(M.as_delivered(earlier).select(*delivered.columns))
     # A stored trip has an id and a delivered one has none, so one aggregate tells which trips are both.
     trips = M.distinct_trips(delivered, F.max("trip_id").alias("stored_id"), F.bool_or(F.col("trip_id").isNull()).alias("is_delivered"))
     found = reliable_checkpoint(M.with_trip_keys(trips.where("is_delivered"), keep_raw_base=True, keep=["stored_id"]))
+    start = 0 if stored is None else _highest_id(stored, compared.get["highest_id"] or 0)
     return found, M.stored_trips(found.where("stored_id is null"), after=start)
 
 
+def _highest_id(stored: DataFrame, known: int) -> int:
+    """The highest stored trip id, given the highest of some months: files without a higher one are not read."""
+    return stored.where(F.col("trip_id") > known).agg(F.coalesce(F.max("trip_id"), F.lit(known))).first()[0]
+
+
 def _with_gained(spark: SparkSession, root: str, fresh: DataFrame) -> dict[str, DataFrame]:
     """The month folders that gain new trips, with all their rows; nothing if there are none."""
     months = _months(fresh)

@@ -30,7 +30,7 @@ def commit(spark: SparkSession, root: str, changes: dict[str, DataFrame], months
     for name, df in changes.items():
         df.write.partitionBy(*S.PARTITION_COLUMNS.get(name, [])).parquet(f"{staged}/{name}")
     written = [name for name in changes if _staged(spark, staged, name) is not None]
-    held = {(r.year, r.month) for r in _staged(spark, staged, "trip").select("year", "month").distinct().collect()} if "trip" in written else set()
+    held = {(r.year, r.month) for r in _staged(spark, staged, "trip").select("year", "month").distinct().collect()} if months and "trip" in written else set()
     entry = (staged, written, [m for m in months if m not in held])
     _log(spark, root, entry, "staged")
     _take_over(spark, root, *entry)

@@ -272,3 +272,15 @@ def test_releases_are_compared_without_a_join(spark, root, monkeypatch):
     assert sorted(r.trip_id for r in L.read_table(spark, root, "trip").collect()) == [1, 2, 3, 4, 5]
     delivered = sorted((r.release, r.trip_id) for r in L.read_table(spark, root, S.DELIVERIES).collect())
     assert delivered == [(202301, i) for i in (1, 2, 3, 4)] + [(202302, i) for i in (1, 2, 3, 4, 5)]
+
+
+def test_highest_id_is_found_without_reading_all_trips(spark, root, monkeypatch):
+    rows, filters, find = _trip_rows(), [], RE._highest_id
+    monkeypatch.setattr(RE, "_highest_id", lambda stored, known: filters.append(known) or find(stored, known))
+    # January is loaded last, so March, which no trip of that release falls into, does not hold the highest id.
+    for release, ids in (("2023-03", [1]), ("2023-01", [1, 2]), ("2023-02", [1, 2, 3, 4])):
+        RE.monthly_refresh(trips_df(spark, rows), release, root)
+        assert sorted(r.trip_id for r in L.read_table(spark, root, "trip").collect()) == ids
+    assert filters == [0, 2]
+    stored = L.read_table(spark, root, "trip")
+    assert find(stored, 1) == find(stored, 4) == 4 and find(stored.where("false"), 0) == 0
